@@ -19,6 +19,9 @@ MINIMA = 64
 ORDERS, DEPTH = 16, 3
 #: Of the 64 minima, a pair of similarity 0.75 shares fewer than this with probability 0.0003.
 ALIKE = 36
+#: Minima compared where a region holds several components, and how many a pair of similarity 0.75 shares
+#: with probability 0.9995. Copies edited further apart rarely reach that.
+FINE, FINE_ALIKE = 512, 351
 #: Rows of a region that are compared in one task.
 REGION_ROWS = 2000
 
@@ -67,19 +70,23 @@ def shingle_set(text: str | None, width: int = 5) -> np.ndarray:
     return np.unique(_mix(both + np.uint64(width)))
 
 
-_MULTIPLY, _ADD = np.random.default_rng(7).integers(0, 1 << 32, (2, MINIMA, 1), np.uint32)
+_MULTIPLY, _ADD = np.random.default_rng(7).integers(0, 1 << 32, (2, FINE, 1), np.uint32)
 _MULTIPLY |= np.uint32(1)
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each of 64 hash functions over a non-empty set."""
-    low = np.full(MINIMA, 0xFFFFFFFF, np.uint32)
+def minima(shingles: np.ndarray, count: int = MINIMA) -> np.ndarray:
+    """The smallest value of each of ``count`` hash functions over a non-empty set."""
+    low = np.full(count, 0xFFFFFFFF, np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    for at in range(0, len(short), 1 << 14):
-        np.minimum(low, (_MULTIPLY * short[at:at + (1 << 14)] + _ADD).min(axis=1), out=low)
+    for at in range(0, len(short), 1 << 12):
+        np.minimum(low, (_MULTIPLY[:count] * short[at:at + (1 << 12)] + _ADD[:count]).min(axis=1), out=low)
     return low
 
 
+def _first_bytes(low: np.ndarray) -> bytes:
+    return (low >> np.uint32(24)).astype(np.uint8).tobytes()
+
+
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -88,7 +95,7 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(found):
                 low = minima(found)
                 mark = np.array([found.sum(), np.bitwise_xor.reduce(_mix(found))], np.uint64).view(np.int64)
-                rows.append((key, len(found), mark[0], mark[1], low.tobytes(), (low >> np.uint32(24)).astype(np.uint8).tobytes()))
+                rows.append((key, len(found), mark[0], mark[1], low.tobytes(), _first_bytes(low)))
             else:
                 rows.append((key, 0, 0, 0, None, None))
         yield pd.DataFrame(rows, columns=["id", "n_shingles", "mark1", "mark2", "minima", "brief"]).astype({"id": "Int64"})
@@ -105,59 +112,116 @@ def _forest(sets: DataFrame) -> DataFrame:
     return sets.withColumn("_at", F.explode(F.array(*orders))).select("id", "n_shingles", "_at.*", *(c for c in sets.columns if c == "component"))
 
 
-def _bytes(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, MINIMA)
+def _bytes(column: pd.Series, width: int = MINIMA) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, width)
+
+
+def _may_link(path_a, size_a, path_b, size_b, alike: int = ALIKE) -> np.ndarray:
+    return (np.minimum(size_a, size_b) * 4 >= np.maximum(size_a, size_b) * 3) & ((path_a == path_b).sum(axis=-1) >= alike)
 
 
-def _may_link(path_a, size_a, path_b, size_b) -> np.ndarray:
-    return (np.minimum(size_a, size_b) * 4 >= np.maximum(size_a, size_b) * 3) & ((path_a == path_b).sum(axis=-1) >= ALIKE)
+def _filled(columns: dict) -> pd.DataFrame:
+    kinds = {"a": "Int64", "b": "Int64", "region": "Int64", "score": "Int32", "size": "Int64", "centre": object}
+    rows = pd.DataFrame(columns)
+    return pd.DataFrame({name: rows[name].astype(kind) if name in rows else pd.Series([None] * len(rows), dtype=kind) for name, kind in kinds.items()})
 
 
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of rows next to each other in the order: those with the longest common path in their region."""
+    """Pairs of rows next to each other in the order: those with the longest common path in their region.
+
+    Also each stretch's centre as ``(a, null)``: the row that agrees best with the stretch's most frequent minima.
+    """
     last = None
     for batch in batches:
         rows = batch if last is None else pd.concat([last, batch], ignore_index=True)
         last = rows.tail(1)
         path, size, region, key = _bytes(rows["path"]), rows["n_shingles"].to_numpy(), rows["region"].to_numpy(), rows["id"].to_numpy()
         ok = (region[1:] == region[:-1]) & _may_link(path[1:], size[1:], path[:-1], size[:-1])
-        yield pd.DataFrame({"a": np.minimum(key[1:], key[:-1])[ok], "b": np.maximum(key[1:], key[:-1])[ok]})
+        yield _filled({"a": np.minimum(key[1:], key[:-1])[ok], "b": np.maximum(key[1:], key[:-1])[ok], "region": region[1:][ok]})
+        edges = np.flatnonzero(np.diff(region, prepend=region[0] - 1, append=region[-1] - 1))
+        centres = []
+        for start, stop in zip(edges[:-1], edges[1:]):
+            if stop - start > 2:
+                part = path[start:stop]
+                usual = np.array([np.bincount(column, minlength=256).argmax() for column in part.T], np.uint8)
+                score = (part == usual).sum(axis=1)
+                best = start + int(score.argmax())
+                centres.append((key[best], region[best], int(score.max()), int(size[best]), path[best].tobytes()))
+        if centres:
+            yield _filled(dict(zip(("a", "region", "score", "size", "centre"), zip(*centres))))
+
+
+def _around_centres(tree: DataFrame, order: DataFrame) -> DataFrame:
+    """Candidate pairs of each region's centre with its other rows.
+
+    Copies edited from one text are closest to that text and less close to each other. Linking them through
+    it first leaves few components in a region, however many copies there are.
+    """
+    best = F.max_by(F.struct("a", "size", "centre"), F.struct("score", "a"))
+    centres = stored(order.where("b is null").groupBy("region").agg(best.alias("_best")).select("region", "_best.*"), "centres")
 
+    @F.pandas_udf("boolean")
+    def near(path: pd.Series, size: pd.Series, centre: pd.Series, centre_size: pd.Series) -> pd.Series:
+        return pd.Series(_may_link(_bytes(path), size.to_numpy(), _bytes(centre), centre_size.to_numpy()))
+
+    return (maybe_listed(tree, F.col("region"), build_bloom(centres, "region")).join(centres, "region").where("id != a")
+            .where(near("path", "n_shingles", "centre", "size"))
+            .select(F.least("id", "a").alias("a"), F.greatest("id", "a").alias("b")))
+
+
+def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two shingle sets share ``percent`` of their union."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
 
-def _across(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of a region's few outsiders with its other rows, when their components differ."""
+
+def _across(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links of a region's outsiders with its other rows, one for each component they reach."""
     rest, few = rows[~rows["outside"]], rows[rows["outside"]]
-    path, size, component, key = _bytes(rest["path"]) if len(rest) else np.empty((0, MINIMA), np.uint8), rest["n_shingles"].to_numpy(), rest["component"].to_numpy(), rest["id"].to_numpy()
+    fine, size, component, key, sets = _bytes(rest["fine"], FINE), *(rest[c].to_numpy() for c in ("n_shingles", "component", "id", "shingles"))
     found = []
-    for x_path, x_size, x_component, x_key in zip(_bytes(few["path"]) if len(few) else (), few["n_shingles"], few["component"], few["id"]):
-        other = key[_may_link(path, size, x_path, x_size) & (component != x_component)]
-        found.append(pd.DataFrame({"a": np.minimum(other, x_key), "b": np.maximum(other, x_key)}))
-    return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    for x_fine, x in zip(_bytes(few["fine"], FINE), few.itertuples()):
+        own, reached = np.frombuffer(x.shingles, np.uint64), {x.component}
+        for k in np.flatnonzero(_may_link(fine, size, x_fine, x.n_shingles, FINE_ALIKE) & (component != x.component)):
+            if component[k] not in reached and linked(own, np.frombuffer(sets[k], np.uint64), percent):
+                reached.add(component[k])
+                found.append((x.id, key[k]))
+    return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
 
-def _rest_of_regions(sets: DataFrame) -> DataFrame:
-    """Candidate pairs between different components wherever a region still holds several.
+def _rest_of_regions(sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between different components wherever a region still holds several.
 
     Most regions hold one component by now and drop out. In the others, rows outside the most
     frequent component meet all rows; both sides are dealt into blocks, so no task gets a whole
-    region and pairs inside a component are never formed.
+    region and pairs inside a component are never formed. These rows carry longer signatures and their full
+    sets, so a pair is confirmed where it is found and only links leave a task.
     """
     tree = _forest(sets)
     parts = tree.groupBy("region", "component").agg(F.count("*").alias("n"))
     mixed = stored(parts.groupBy("region").agg(
         F.sum("n").alias("n"), F.max_by("component", F.struct("n", "component")).alias("main"),
         F.max("n").alias("n_main"), F.count("*").alias("parts")).where("parts > 1").drop("parts"), "mixed-regions")
-    tree = (maybe_listed(tree, F.col("region"), build_bloom(mixed, "region")).join(mixed, "region")
+    tree = stored(maybe_listed(tree.drop("path"), F.col("region"), build_bloom(mixed, "region")).join(mixed, "region"), "mixed-rows")
+
+    @F.pandas_udf("fine binary, shingles binary")
+    def signed(text: pd.Series) -> pd.DataFrame:
+        sets = text.map(shingle_set)
+        return pd.DataFrame({"fine": sets.map(lambda x: _first_bytes(minima(x, FINE))), "shingles": sets.map(np.ndarray.tobytes)})
+
+    ids = tree.select("id").distinct()
+    fine = maybe_listed(texts, F.col("id"), build_bloom(ids, "id")).join(ids, "id").dropDuplicates(["id"]).select("id", signed("text").alias("_signed")).select("id", "_signed.*")
+    tree = (tree.join(fine, "id")
             .withColumn("blocks", F.ceil(F.col("n") / REGION_ROWS).cast("int"))
             .withColumn("few_blocks", F.ceil((F.col("n") - F.col("n_main")) / REGION_ROWS).cast("int")))
     own = lambda blocks, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.col(blocks)).cast("int")
     all_of = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-    columns = ["region", "i", "j", "id", "n_shingles", "path", "component", "outside"]
+    columns = ["region", "i", "j", "id", "n_shingles", "fine", "shingles", "component", "outside"]
     members = tree.withColumn("i", own("blocks", 1)).withColumn("j", all_of("few_blocks")).withColumn("outside", F.lit(False))
     outsiders = (tree.where("component != main").withColumn("j", own("few_blocks", 2))
                  .withColumn("i", all_of("blocks")).withColumn("outside", F.lit(True)))
     return (members.select(columns).unionByName(outsiders.select(columns)).groupBy("region", "i", "j")
-            .applyInPandas(_across, "a long, b long").distinct())
+            .applyInPandas(lambda rows: _across(rows, percent), "src long, dst long").distinct())
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -167,15 +231,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     texts = maybe_listed(texts, F.col("id"), build_bloom(ends, "id"))
 
     @F.pandas_udf("boolean")
-    def linked(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(map(shingle_set, a), map(shingle_set, b)):
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pd.Series(out, dtype=bool)
+    def confirmed(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([linked(shingle_set(x), shingle_set(y), percent) for x, y in zip(a, b)], dtype=bool)
 
     side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b").where(linked("text_a", "text_b"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b").where(confirmed("text_a", "text_b"))
             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
@@ -187,7 +247,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     1. Documents with equal sets are one class from here on, so copies are never paired.
     2. A forest of 16 sorted orders over 64 minima: neighbours with the longest common path become
-       candidates, as deep as each region needs. Range partitioning cuts large regions anywhere.
+       candidates, as deep as each region needs, and so does each region's centre with all its rows.
+       Range partitioning cuts large regions anywhere.
     3. Candidates are confirmed on the full sets of their texts and joined into components.
     4. Wherever a region still holds several components, every pair between them is looked at.
 
@@ -202,14 +263,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                   .agg(F.min("id").alias("id"), F.first("minima").alias("minima"), F.first("brief").alias("brief")), "shingle-sets")
     order = (_forest(sets).repartitionByRange(shuffle_partitions(spark), "region", "path", "id")
              .sortWithinPartitions("region", "path", "id"))
-    links = stored(_confirmed(order.mapInPandas(_neighbours, "a long, b long").distinct(), texts, percent), "links")
+    order = stored(order.mapInPandas(_neighbours, "a long, b long, region long, score int, size long, centre binary"), "neighbours")
+    pairs = order.where("b is not null").select("a", "b").unionByName(_around_centres(_forest(sets), order)).distinct()
+    links = stored(_confirmed(pairs, texts, percent), "links")
     grouped = connected_components(links)
 
     def placed(components: DataFrame) -> DataFrame:
         return (sets.join(components.withColumnRenamed("node", "id"), "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
 
-    more = _confirmed(_rest_of_regions(stored(placed(grouped), "placed-sets")), texts, percent)
+    more = _rest_of_regions(stored(placed(grouped), "placed-sets"), texts, percent)
     known = grouped.select(F.col("node").alias("src"), F.col("component").alias("dst"))
     found = placed(connected_components(known.unionByName(more))).select("mark1", "mark2", "n_shingles", "component")
     own = F.col("id")
