@@ -1,7 +1,7 @@
 """Command-line entry points, for spark-submit.
 
-    spark-submit -m sparkfit.cli tuned logistic_regression TRAIN TEST MODEL_PATH OUT_DIR
-    spark-submit -m sparkfit.cli kernel TRAIN TEST OUT_DIR
+    PYTHONPATH=. spark-submit sparkfit/cli.py tuned logistic_regression TRAIN TEST MODEL_PATH OUT_DIR
+    PYTHONPATH=. spark-submit sparkfit/cli.py kernel TRAIN TEST OUT_DIR
 
 ``tuned`` runs the cross-validated search of one classifier (logistic_regression, linear_svc or
 random_forest) on the train table, saves the refitted winner to MODEL_PATH and writes the test

@@ -26,12 +26,12 @@ def signed(label: Column) -> Column:
 def evaluation_rows(scored: DataFrame, test: DataFrame) -> DataFrame:
     """One row per distinct (model, obs_id) with a non-null score and a 0/1 test label.
 
-    Columns: model, obs_id, score, label (0/1), y (-1/+1). The join shuffles both sides on
-    obs_id; the (model, obs_id) deduplication after it reuses that partitioning.
+    Columns: model, obs_id, score, label (0/1), y (-1/+1). Copies of a score row collapse within
+    each task before they are shuffled, so a row repeated very often never reaches the join.
     """
     labels = dedupe(test.where(valid_label()).select(CRIME_ID, F.col(LABEL).alias("label")), CRIME_ID)
-    scores = scored.where(F.col("score").isNotNull()).select("model", CRIME_ID, "score")
-    rows = dedupe(scores.join(labels, CRIME_ID, "inner"), ["model", CRIME_ID])
+    scores = dedupe(scored.where(F.col("score").isNotNull()).select("model", CRIME_ID, "score"), ["model", CRIME_ID])
+    rows = scores.join(labels, CRIME_ID, "inner")
     return rows.select("model", CRIME_ID, "score", "label", signed(F.col("label")).alias("y"))
 
 
@@ -60,9 +60,12 @@ def curve_points(rows: DataFrame, keys: list[str], score: str = "score", label:
     return cum.join(F.broadcast(totals), keys, "inner")
 
 
-def _roc_piece(tp: Column, pos: Column, neg: Column, P: Column, N: Column) -> Column:
-    """Trapezoid between the previous curve point (tp - pos, fp - neg) and this one."""
-    return F.try_divide(neg.cast("double") * (tp * 2 - pos).cast("double"), P.cast("double") * N.cast("double") * 2)
+def _roc_piece(tp: Column, pos: Column, neg: Column) -> Column:
+    """Trapezoid between the previous curve point (tp - pos, fp - neg) and this one, times 2 * P * N.
+
+    A whole number: pieces add up exactly in any order, so equal rankings have equal areas.
+    """
+    return neg.cast("decimal(19,0)") * (tp * 2 - pos).cast("decimal(19,0)")
 
 
 def _pr_piece(tp: Column, fp: Column, pos: Column, neg: Column, P: Column, first: Column) -> Column:
@@ -75,13 +78,14 @@ def _pr_piece(tp: Column, fp: Column, pos: Column, neg: Column, P: Column, first
 def _areas(points: DataFrame, keys: list[str], first: Column) -> DataFrame:
     tp, fp, pos, neg, P, N = (F.col(c) for c in ("tp", "fp", "pos", "neg", "P", "N"))
     pieces = points.select(*keys, "P", "N",
-                           _roc_piece(tp, pos, neg, P, N).alias("roc"),
+                           _roc_piece(tp, pos, neg).alias("roc"),
                            _pr_piece(tp, fp, pos, neg, P, first).alias("pr"))
     summed = pieces.groupBy(*keys).agg(F.first("P").alias("P"), F.first("N").alias("N"),
-                                       F.sum("roc").alias("roc"), F.sum("pr").alias("pr"))
+                                       F.sum("roc").cast("double").alias("twice_roc"), F.sum("pr").alias("pr"))
+    roc = F.try_divide(F.col("twice_roc"), F.col("P").cast("double") * F.col("N").cast("double") * 2)
     return summed.select(
         *keys,
-        F.when(F.col("P") == 0, 0.0).when(F.col("N") == 0, 1.0).otherwise(F.col("roc")).alias("areaUnderROC"),
+        F.when(F.col("P") == 0, 0.0).when(F.col("N") == 0, 1.0).otherwise(roc).alias("areaUnderROC"),
         F.when(F.col("P") == 0, 0.0).when(F.col("N") == 0, 1.0).otherwise(F.col("pr")).alias("areaUnderPR"))
 
 
@@ -98,19 +102,16 @@ def exact_areas(rows: DataFrame, keys: list[str], score: str = "score", label: s
 
 def binned_areas(rows: DataFrame, keys: list[str], num_bins: int = 1000,
                  score: str = "score", label: str = "label") -> DataFrame:
-    """ROC and PR areas from a curve cut down to about ``num_bins`` points per key.
+    """ROC and PR areas from a curve cut down to at most ``num_bins`` points per key.
 
-    Consecutive distinct scores (descending) are merged into bins of
-    ``D // num_bins`` scores, as the default evaluator does; with fewer than two
-    scores per bin the curve is exact.
+    Consecutive distinct scores (descending) are merged into bins of ``D / num_bins`` scores,
+    rounded up; with up to ``num_bins`` distinct scores the curve is exact.
     """
     points = curve_points(rows, keys, score, label)
     out_keys = keys or [ALL]
-    grouping = F.floor(F.col("D") / num_bins)
-    binned = points.withColumn(
-        "bin", F.when(grouping < 2, F.col("rank") - 1).otherwise(F.floor((F.col("rank") - 1) / grouping)))
-    # Bins per key are bounded by about 2 * num_bins; the cumulative counts at a bin's end
-    # are the largest in the bin, and the bin's own counts give the previous point.
+    binned = points.withColumn("bin", F.floor((F.col("rank") - 1) / F.ceil(F.col("D") / num_bins)))
+    # The cumulative counts at a bin's end are the largest in the bin, and the bin's own counts
+    # give the previous point.
     bins = binned.groupBy(*out_keys, "bin").agg(
         F.max("tp").alias("tp"), F.max("fp").alias("fp"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
         F.first("P").alias("P"), F.first("N").alias("N"))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
@@ -109,6 +109,18 @@ def kernel_scores(rows: DataFrame, prototypes: DataFrame, kernels: dict[int, Ker
     return rows.select(*keep, *[F.col(c).cast("double") for c in features]).mapInPandas(score_batches, schema)
 
 
+def pair_value(kernel: Kernel, a: list[Column], b: list[Column]) -> Column:
+    """The kernel of two sides of a join; a caller's kernel that only has a block form is called pair by pair."""
+    if kernel.block_fn is None or kernel.column_fn is not None:
+        return kernel.column(a, b)
+
+    @F.pandas_udf("double")
+    def value(x: pd.Series, w: pd.Series) -> pd.Series:
+        return pd.Series([float(kernel.block(np.array([p]), np.array([q]))[0, 0]) for p, q in zip(x, w)], dtype=float)
+
+    return value(F.array(*a), F.array(*b))
+
+
 def blockwise_kernel_scores(rows: DataFrame, prototypes: DataFrame, kernels: dict[int, Kernel],
                             id_cols: list[str], carry: list[str] | None = None,
                             features: list[str] = KERNEL_FEATURES, row_blocks: int | None = None,
@@ -125,6 +137,8 @@ def blockwise_kernel_scores(rows: DataFrame, prototypes: DataFrame, kernels: dic
     counts = {r["model_id"]: r["count"] for r in protos.groupBy("model_id").count().collect()}
     keep = id_cols + carry
     base = rows.select(*keep, *[F.col(c).cast("double").alias(c) for c in features])
+    own = [*id_cols, *features]
+    once = base.select(own).dropDuplicates()  # copies of a row share one sum
     out = None
     for m, kernel in kernels.items():
         pb = max(1, -(-counts.get(m, 0) // prototypes_per_block))
@@ -132,12 +146,12 @@ def blockwise_kernel_scores(rows: DataFrame, prototypes: DataFrame, kernels: dic
              .select("proto_id", "weight", *[F.col(c).cast("double").alias(f"p_{c}") for c in features])
              .withColumn("_pb", F.pmod(F.xxhash64("proto_id"), F.lit(pb)))
              .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(rb - 1)))))
-        r = (base.withColumn("_rb", F.pmod(F.xxhash64(*[F.col(c) for c in id_cols]), F.lit(rb)))
+        r = (once.withColumn("_rb", F.pmod(F.xxhash64(*[F.col(c) for c in id_cols]), F.lit(rb)))
              .withColumn("_pb", F.explode(F.sequence(F.lit(0), F.lit(pb - 1)))))
         pairs = r.join(p, ["_rb", "_pb"])
-        k = kernel.column([F.col(c) for c in features], [F.col(f"p_{c}") for c in features])
-        partial = pairs.groupBy(*id_cols).agg(F.sum(F.col("weight") * k).alias("score"))
-        scored = (base.select(*keep).join(partial, id_cols, "left")
+        k = pair_value(kernel, [F.col(c) for c in features], [F.col(f"p_{c}") for c in features])
+        partial = pairs.groupBy(*own).agg(F.sum(F.col("weight") * k).alias("score"))
+        scored = (base.join(partial, own, "left")
                   .select(F.lit(m).cast("int").alias("model_id"), *keep,
                           F.coalesce(F.col("score"), F.lit(0.0)).alias("score")))
         out = scored if out is None else out.unionByName(scored)
@@ -174,6 +188,30 @@ def kernel_pairs(rows: DataFrame, id_col: str, prototypes: PrototypeSet, value_n
         .mapInPandas(pair_batches, schema)
 
 
+def model_kernel_pairs(rows: DataFrame, id_col: str, prototypes: DataFrame, model_id: int, kernel: Kernel,
+                       value_name: str = "k", features: list[str] = KERNEL_FEATURES, upper_triangle: bool = False,
+                       right_name: str = "proto_id") -> DataFrame:
+    """``kernel_pairs`` with the stored prototypes of one model, however many there are.
+
+    Up to ``MAX_BROADCAST_PROTOTYPES`` they are shipped to every task. Beyond that, rows and prototypes
+    meet in hash blocks, so no task and not the driver holds them all.
+    """
+    if prototype_count(prototypes, [model_id]) <= MAX_BROADCAST_PROTOTYPES:
+        held = load_prototype_sets(prototypes, {model_id: kernel}, features)[0]
+        return kernel_pairs(rows, id_col, held, value_name, features, upper_triangle, right_name)
+    blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = (rows.select(F.col(id_col).cast("bigint").alias("_left"), *[F.col(c).cast("double").alias(c) for c in features])
+            .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    right = (prototypes.where(F.col("model_id") == model_id)
+             .select(F.col("proto_id").cast("bigint").alias("_right"), *[F.col(c).cast("double").alias(f"p_{c}") for c in features])
+             .withColumn("_block", F.pmod(F.xxhash64("_right"), F.lit(blocks)).cast("int")))
+    pairs = left.join(right, "_block")
+    if upper_triangle:
+        pairs = pairs.where("_left <= _right")
+    value = pair_value(kernel, [F.col(c) for c in features], [F.col(f"p_{c}") for c in features])
+    return pairs.select(F.col("_left").alias(id_col), F.col("_right").alias(right_name), value.alias(value_name))
+
+
 def kernel_scores_by_fold(rows: DataFrame, weights: DataFrame, kernels: dict[int, Kernel],
                           features: list[str] = KERNEL_FEATURES, folds: int = 5) -> DataFrame:
     """Score each row with the models trained without its fold.

@@ -80,7 +80,23 @@ def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return prepared(read_table(spark, data_dir, "crime_train")), prepared(read_table(spark, data_dir, "crime_test"))
 
 
+# Rows of a forest's training table that one task holds.
+FOREST_TASK_ROWS = 50_000
+
+
+def in_fixed_order(train: DataFrame) -> DataFrame:
+    """The rows dealt out and sorted by id, into a number of partitions that depends on their count alone.
+
+    A forest draws its bootstrap samples by partition and position, so only a fixed layout gives the
+    same forest for the same seed and rows.
+    """
+    partitions = max(8, -(-train.count() // FOREST_TASK_ROWS))
+    return train.repartition(partitions, CRIME_ID).sortWithinPartitions(CRIME_ID)
+
+
 def fit_pipeline(train: DataFrame, model_name: str, **params) -> PipelineModel:
+    if model_name == "random_forest":
+        train = in_fixed_order(train)
     return pipeline(CLASSIFIERS[model_name](**params)).fit(train)
 
 

@@ -16,7 +16,7 @@ from sparkfit.functions.kernels import LAPLACIAN, SQUARED_DISTANCE, Kernel, kern
 from sparkfit.operators.curves import exact_areas, residual_metrics, signed
 from sparkfit.operators.features import as_double
 from sparkfit.operators.kernel_model import KernelSVMModel
-from sparkfit.operators.kernel_scoring import kernel_pairs, kernel_scores, kernel_scores_by_fold, load_prototype_sets
+from sparkfit.operators.kernel_scoring import kernel_scores, kernel_scores_by_fold, model_kernel_pairs
 from sparkfit.operators.kernel_svm import SvmSettings, fit_fold_weights, fit_weights
 from sparkfit.operators.sampling import PREFIX_SIZES, nested_prefixes
 from sparkfit.operators.validation import complete_kernel_rows, dedupe
@@ -63,8 +63,7 @@ def _prototypes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs_for_model(spark, data_dir, model_id: int, kernel: Kernel, value: str = "k") -> DataFrame:
-    proto = load_prototype_sets(_prototypes(spark, data_dir), {model_id: kernel})[0]
-    return kernel_pairs(usable_test_rows(spark, data_dir), KERNEL_ID, proto, value)
+    return model_kernel_pairs(usable_test_rows(spark, data_dir), KERNEL_ID, _prototypes(spark, data_dir), model_id, kernel, value)
 
 
 # ---------------------------------------------------------------- kernel values
@@ -141,12 +140,11 @@ def prototype_gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upper triangle (with diagonal) of each known model's kernel matrix over its own prototypes."""
     protos = _prototypes(spark, data_dir)
     kernels = known_kernels(stored_models(spark, data_dir))
-    sets = load_prototype_sets(protos, kernels)
     out = None
-    for s in sets:
-        own = protos.where(F.col("model_id") == s.model_id).withColumnRenamed("proto_id", "left_id")
-        part = (kernel_pairs(own, "left_id", s, "k", upper_triangle=True, right_name="right_id")
-                .select(F.lit(s.model_id).cast("int").alias("model_id"), "left_id", "right_id", "k"))
+    for model_id, kernel in kernels.items():
+        own = protos.where(F.col("model_id") == model_id).withColumnRenamed("proto_id", "left_id")
+        part = (model_kernel_pairs(own, "left_id", protos, model_id, kernel, upper_triangle=True, right_name="right_id")
+                .select(F.lit(model_id).cast("int").alias("model_id"), "left_id", "right_id", "k"))
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,12 +31,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """Read a CSV export with a header row.
 
     With ``schema`` the declared types are used (the production path: no inference pass).
-    Without it, types are inferred from the contents, which costs an extra scan.
+    Without it, types are inferred from the contents, which costs an extra scan. Exported times name
+    no zone, so they stay as written whatever the session's time zone.
     """
     reader = spark.read.options(**CSV_OPTIONS)
     if schema is not None:
         return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").csv(path)
+    inferred = reader.option("inferSchema", "true").csv(path).schema
+    local = [StructField(f.name, TimestampNTZType() if isinstance(f.dataType, TimestampType) else f.dataType) for f in inferred]
+    return reader.schema(StructType(local)).csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

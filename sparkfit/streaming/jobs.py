@@ -25,18 +25,32 @@ from sparkfit.sources.tables import read_table
 def _stream(spark: SparkSession, source: tuple[str, str], max_files_per_trigger: int | None) -> DataFrame:
     """A file stream over the Parquet files of a folder that match a file-name pattern.
 
-    ``source`` is (folder, pattern); new matching files are picked up as they appear.
+    ``source`` is (folder, pattern); new matching files are picked up as they appear. If the
+    pattern names a table stored as a folder, its part files are the stream.
     """
     folder, pattern = source
-    reader = (spark.readStream.schema(spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema)
-              .option("pathGlobFilter", pattern))
+    path = f"{folder.rstrip('/')}/{pattern}"
+    present = spark.read.parquet(path)
+    reader = spark.readStream.schema(present.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if any(file.rstrip("/").split("/")[-2] == pattern for file in present.inputFiles()[:1]):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", pattern).parquet(folder)
+
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Processes what is there. Seen ids are kept on disk (RocksDB), not in executor memory."""
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(STATE_STORE, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -91,16 +105,9 @@ def validate_crime_stream(spark: SparkSession, source: tuple[str, str], out_dir:
     return daily_validation_counts(spark, out_dir)
 
 
-def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # no batch wrote rows of this kind
-        return spark.createDataFrame([], like.schema)
-
-
 def daily_validation_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     clean = spark.read.parquet(f"{out_dir}/clean")
-    bad = _read_or_empty(spark, f"{out_dir}/quarantine", clean.withColumn("reason", F.lit("")))
+    bad = spark.read.parquet(f"{out_dir}/quarantine")  # every batch writes both, if only empty files
     c = clean.groupBy(F.to_date("window_start").alias("day")).agg(F.countDistinct(CRIME_ID).alias("usable"))
     q = bad.groupBy(F.to_date("window_start").alias("day")).agg(F.countDistinct(CRIME_ID).alias("quarantined"))
     return c.join(q, "day", "full").select(

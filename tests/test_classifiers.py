@@ -80,3 +80,28 @@ def test_one_class_fold_is_an_error(spark):
     df = spark.createDataFrame([(i, 0.0, i % 5) for i in range(20)], "obs_id long, label double, fold int")
     with pytest.raises(ValueError):
         T.check_folds(df)
+
+
+def test_forest_does_not_depend_on_partitions(spark, sf001):
+    from sparkfit.plans.classifiers import class1_score, fit_pipeline, prepared
+    from sparkfit.sources.tables import read_table
+
+    train = prepared(read_table(spark, sf001, "crime_train")).where("obs_id % 4 = 0").cache()
+    found = []
+    for n in (5, 8):
+        model = fit_pipeline(train.repartition(n), "random_forest", numTrees=5, maxDepth=3)
+        found.append(model.transform(train).select("obs_id", class1_score("random_forest").alias("p")).orderBy("obs_id").toPandas())
+    assert found[0].equals(found[1])
+
+
+def test_csv_times_do_not_depend_on_the_session_zone(spark, tmp_path):
+    from sparkfit.sources.tables import read_csv
+
+    (tmp_path / "rows.csv").write_text("id,at\n1,2024-03-10T02:30:00\n2,2024-11-03T01:30:00\n")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = read_csv(spark, f"file://{tmp_path}/rows.csv").selectExpr("cast(at as string) at").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r["at"] for r in rows] == ["2024-03-10 02:30:00", "2024-11-03 01:30:00"]

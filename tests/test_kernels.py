@@ -120,3 +120,42 @@ def test_minibatch_fit_equals_brute_force(spark, which):
         mine = got[got["model_id"] == m].set_index("row_id")["weight"].sort_index()
         assert list(mine.index) == list(want.index)
         assert np.allclose(mine.to_numpy(), want.to_numpy(), rtol=1e-9, atol=1e-12)
+
+
+def test_results_do_not_depend_on_the_number_of_prototypes(spark, monkeypatch):
+    import sparkfit.operators.kernel_scoring as scoring
+
+    rng = np.random.default_rng(0)
+    features = ["a", "b"]
+    rows = pd.DataFrame(rng.normal(size=(12, 2)), columns=features).assign(row_id=range(12))
+    rows = spark.createDataFrame(pd.concat([rows, rows[:4]]))
+    protos = spark.createDataFrame(pd.DataFrame(rng.normal(size=(30, 2)), columns=features).assign(
+        model_id=1, proto_id=range(30), weight=rng.normal(size=30)))
+    own = Kernel("own", block_fn=lambda x, w: np.tanh(x @ w.T))
+    for kernel in (kernel_by_name("RBF", sigma=0.7), own):
+        found = []
+        for limit in (1000, 5):
+            monkeypatch.setattr(scoring, "MAX_BROADCAST_PROTOTYPES", limit)
+            scores = kernel_scores(rows, protos, {1: kernel}, ["row_id"], features=features)
+            pairs = scoring.model_kernel_pairs(rows, "row_id", protos, 1, kernel, features=features)
+            found.append((scores.orderBy("row_id").toPandas()["score"], pairs.orderBy("row_id", "proto_id").toPandas()["k"]))
+        for few, many in zip(*found):
+            assert len(few) == len(many) and np.allclose(few, many, rtol=1e-10)
+
+
+def test_fitted_kernel_models_keep_their_own_parameters(spark):
+    from sparkfit.operators.kernel_model import KernelSVM, KernelSVMModel
+
+    rows = spark.createDataFrame([(i, float(i % 2), float(i), i % 2) for i in range(20)], "row_id long, a double, b double, Crime int")
+    svm = KernelSVM(T=10, featuresCols=["a", "b"])
+    models = dict(svm.fitMultiple(rows, [{svm.sigma: 0.5}, {svm.sigma: 3.0}]))
+    assert [models[i].getOrDefault("sigma") for i in (0, 1)] == [0.5, 3.0]
+    scored = models[0].transform(rows.withColumn("note", nested_column()))
+    assert scored.count() == 20 and {"note", "score", "prediction"} <= set(scored.columns)
+    with pytest.raises(RuntimeError):
+        KernelSVMModel().transform(rows)
+
+
+def nested_column():
+    from pyspark.sql import functions as F
+    return F.struct(F.lit(1).alias("x"))

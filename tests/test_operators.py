@@ -47,3 +47,23 @@ def test_one_class_areas(spark):
     neg = spark.createDataFrame([(0.3, 0), (0.2, 0)], "score double, label int")
     assert exact_areas(pos, []).first()["areaUnderROC"] == 1.0
     assert exact_areas(neg, []).first()["areaUnderPR"] == 0.0
+
+
+def test_equal_rankings_have_equal_areas_and_the_first_grid_point_wins(spark):
+    from pyspark.sql import functions as F
+
+    from sparkfit.operators.curves import binned_areas, exact_areas
+    from sparkfit.plans.tuning import averaged, winner
+
+    rows = spark.range(3000).select(F.pmod(F.xxhash64("id"), F.lit(1009)).alias("s"), (F.pmod(F.hash("id"), F.lit(10)) == 0).cast("int").alias("label"), "id")
+    copies = None
+    for g in range(4):
+        part = rows.repartition(g + 2, "id").select(F.lit(g).alias("grid_index"), (F.col("id") % 5).cast("int").alias("fold"),
+                                                    (F.col("s") * (g + 1.0) - g).alias("score"), "label")
+        copies = part if copies is None else copies.unionByName(part)
+    areas = exact_areas(copies, ["grid_index", "fold"]).withColumnRenamed("areaUnderROC", "roc_area")
+    assert areas.groupBy("fold").agg(F.count_distinct("roc_area").alias("n")).where("n != 1").count() == 0
+    table = averaged(areas, [{"regParam": 0.1 * g} for g in range(4)], ["regParam"]).collect()
+    assert len({r["avg_metric"] for r in table}) == 1 and winner(table) == 0
+    exact, binned = (f(copies, ["grid_index"]).orderBy("grid_index").toPandas()["areaUnderROC"] for f in (exact_areas, binned_areas))
+    assert abs(exact - binned).max() < 0.01

@@ -69,3 +69,16 @@ def test_metrics_stream_equals_batch_figures(spark, odd):
         assert abs(r["sum_residual"] - sums[m]["value"]) < 1e-6
         if m in losses:
             assert r["errors"] == losses[m]["errors"]
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="stream-tables-")
+    for name in ("kernel_test", "scored_rows", "crime_train", "crime_test", "svm_models", "svm_prototypes"):
+        read_table(spark, sf001, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (S.stream_score_kernel_rows, S.stream_validate_crime_rows, S.stream_model_metrics):
+        one, many = (job(spark, d).toPandas() for d in (sf001, folder))
+        key = one.columns[0]
+        one, many = (x.sort_values(key).reset_index(drop=True) for x in (one, many))
+        assert len(one) and list(one[key]) == list(many[key])
+        for c in one.columns[1:]:
+            assert np.allclose(one[c].astype(float), many[c].astype(float), rtol=1e-9), c
