@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkfit.llm.links import stored
+
 #: Hashed three-byte sequences of a text model.
 BUCKETS = 1 << 14
 #: What stands for texts in no known language.
@@ -127,7 +129,8 @@ def identify_languages(rows: DataFrame, model: TextModel, text: Column, declared
     size = total([f"d{i}" for i in range(len(counts))]) + SMOOTHING
     domains = domains.select("_domain", *(((F.col(f"d{i}") + SMOOTHING * b) / size).alias(f"p{i}") for i, b in enumerate(base)))
     prior = F.array(*((F.col(x) + SMOOTHING * F.col(f"p{i}")) / (total(counts) + SMOOTHING) for i, x in enumerate(counts)))
-    priors = hosts.join(domains, "_domain").select("_host", prior.alias("_prior"))
+    # Written first, so that Spark sees how small it is or can split a host with very many rows.
+    priors = stored(hosts.join(domains, "_domain").select("_host", prior.alias("_prior")), "host-priors")
     found = placed.join(priors, "_host", "left").withColumn("_found", _posterior(model, text, declared, address, F.col("_prior")))
     return found.select(*(F.col(f"`{c}`") for c in rows.columns), "_found.*")
 
