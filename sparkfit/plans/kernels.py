@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfit.functions.hashing import hash_bucket
 from sparkfit.functions.kernels import LAPLACIAN, SQUARED_DISTANCE, Kernel, kernel_by_name
 from sparkfit.operators.curves import exact_areas, residual_metrics, signed
 from sparkfit.operators.features import as_double
@@ -328,8 +329,8 @@ def kernel_svm_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("rows", F.when(F.col("status") == "ok", F.coalesce(F.col("rows"), F.lit(0))))
 
 
-def cross_validate_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean five-fold validation ROC area of every known stored setting; the best one flagged."""
+def kernel_cv_fold_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation ROC area of every known stored setting in each of five folds, with both sides' row counts."""
     rows, coding = _train_rows(spark, data_dir)
     settings = known_settings(stored_models(spark, data_dir))
     y = signed_label_column(coding)
@@ -338,7 +339,18 @@ def cross_validate_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     # Score each fold's rows with the models trained without that fold.
     scored = kernel_scores_by_fold(labelled, weights, {m: s.kernel for m, s in settings.items()})
     areas = exact_areas(scored.withColumn("label", (F.col("y") > 0).cast("int")), ["model_id", "fold"])
-    avg = areas.groupBy("model_id").agg(F.avg("areaUnderROC").alias("avg_roc"))
+    sizes = labelled.groupBy(hash_bucket("fold", F.col(KERNEL_ID), 5).cast("int").alias("fold")).agg(F.count("*").alias("validation_rows"))
+    total = labelled.agg(F.count("*").alias("total"))
+    return (areas.join(sizes, "fold").join(F.broadcast(total))
+            .select(F.col("model_id").cast("int"), F.col("fold").cast("int"), (F.col("total") - F.col("validation_rows")).alias("train_rows"),
+                    "validation_rows", F.col("areaUnderROC").alias("roc_area")))
+
+
+def cross_validate_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean five-fold validation ROC area of every known stored setting; the best one flagged."""
+    in_order = F.array_sort(F.collect_list(F.struct("fold", "roc_area")))  # equal areas then have equal means
+    mean = F.aggregate(in_order, F.lit(0.0), lambda total, x: total + x["roc_area"]) / F.count("*")
+    avg = kernel_cv_fold_areas(spark, data_dir).groupBy("model_id").agg(mean.alias("avg_roc"))
     best = avg.orderBy(F.desc("avg_roc"), "model_id").limit(1).select("model_id", F.lit(True).alias("best"))
     return (avg.join(best, "model_id", "left")
             .select(F.col("model_id").cast("int"), "avg_roc", F.coalesce(F.col("best"), F.lit(False)).alias("best")))

@@ -159,3 +159,12 @@ def test_fitted_kernel_models_keep_their_own_parameters(spark):
 def nested_column():
     from pyspark.sql import functions as F
     return F.struct(F.lit(1).alias("x"))
+
+
+def test_fold_areas_average_to_the_cross_validated_area(spark):
+    areas = K.kernel_cv_fold_areas(spark, f"{data_root()}/sf0.001").toPandas()
+    whole = K.cross_validate_kernel_svm(spark, f"{data_root()}/sf0.001").toPandas().set_index("model_id")
+    assert (areas.groupby("model_id")["fold"].nunique() == 5).all() and areas["roc_area"].between(0, 1).all()
+    assert (areas["train_rows"] + areas["validation_rows"]).nunique() == 1
+    assert np.allclose(areas.groupby("model_id")["roc_area"].mean(), whole["avg_roc"].sort_index())
+    assert whole["best"].sum() == 1 and whole["avg_roc"].idxmax() == whole.index[whole["best"]][0]
