@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
+from collections import Counter
 from typing import NamedTuple
 
 import ahocorasick
@@ -12,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkfit.llm.links import stored
+
 #: Cyrillic and Greek letters that look like Latin ones, and the letters they look like.
 LOOKALIKES = str.maketrans("абвгеіјкмнорстухѕԁɡαβεικνορτυχ", "abbreijkmhopctyxsdgabeiknoptux")
 #: Digits and signs written for letters inside a word.
@@ -19,8 +22,11 @@ SUBSTITUTES = str.maketrans("013457@$", "oieastas")
 #: Phrases in which a lexicon word is harmless.
 EXCEPTIONS = ("clown fish", "trash can", "trash bin", "sore loser clause", "idiot proof")
 #: A lexicon term needs this many different neighbours in toxic documents (or this share of their number) and
-#: this log-odds; the strongest terms are kept.
-LEAST_NEIGHBOURS, LEAST_SHARE, LEAST_WEIGHT, MOST_TERMS = 4, 0.01, 1.5, 5_000
+#: this weight; the strongest terms are kept.
+LEAST_NEIGHBOURS, LEAST_SHARE, LEAST_WEIGHT, MOST_TERMS = 4, 0.01, 1.0, 5_000
+#: Evidence is the lexicon weight in a hundred words, less what clean texts may reach by chance. Texts are taken to be
+#: this many words longer than they are, so that one weak term in a short text is not enough.
+CHANCE, EXTRA_WORDS = 3.0, 50
 #: Labelled documents that a lexicon is learned from at most, by the order of a hash of their text.
 LABELLED = 60_000
 STEM = 5
@@ -44,47 +50,60 @@ class Lexicon(NamedTuple):
     prior: float
 
 
-def terms(folded: str) -> dict[str, str]:
-    """A folded text's distinct words and word beginnings, each with a word that it follows."""
+def terms(folded: str) -> list[dict]:
+    """A folded text's words and word beginnings: how often each occurs, and a word that it follows.
+
+    The empty term stands for all words of the text.
+    """
     words = folded.split()
-    pairs = {w: before for before, w in zip(["", *words], words) if len(w) > 2}
-    return {f" {w[:STEM]}": before for w, before in pairs.items() if len(w) >= STEM} | {f" {w} ": before for w, before in pairs.items()}
+    before = {word: last for last, word in zip(["", *words], words)}
+    found = {"": ("", len(words))}
+    for word, n in Counter(words).items():
+        if len(word) > 2:
+            found[f" {word} "] = before[word], n
+        if len(word) >= STEM:
+            found[f" {word[:STEM]}"] = before[word], n + found.get(f" {word[:STEM]}", ("", 0))[1]
+    return [{"term": term, "before": last, "n": n} for term, (last, n) in found.items()]
 
 
 def learn_lexicon(docs: DataFrame, label: Column, text_col: str = "text", exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """Learns which terms mark toxic documents from rows whose ``label`` is 0 or 1; others are passed over.
 
-    A term's weight is the smoothed log-odds of the labels of the documents it occurs in against those
-    of all. A term must follow several different words in toxic documents: what only copies of one text have
-    in common does not count as toxic. At most ``LABELLED`` documents are used, chosen by a hash, so the lexicon's cost has a bound;
+    A term's weight says how much more frequent it is among the words of toxic documents than of clean ones:
+    the logarithm of that ratio, less its standard error, so rare terms count little. A term must follow
+    several different words in toxic documents: what only copies of one text have in common does not count
+    as toxic. At most ``LABELLED`` documents are used, chosen by a hash, so the lexicon's cost has a bound;
     at most ``MOST_TERMS`` terms are kept. Without labelled documents the lexicon is empty.
     """
     known = docs.select(F.col(text_col).alias("text"), label.cast("int").alias("label")).where("label in (0, 1) and text is not null")
     sample = known.orderBy(F.xxhash64("text")).limit(LABELLED) if known.count() > LABELLED else known
 
-    @F.pandas_udf("array<struct<term:string,before:string>>")
+    @F.pandas_udf("array<struct<term:string,before:string,n:long>>")
     def found(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [{"term": a, "before": b} for a, b in terms(fold(t)).items()])
+        return texts.map(lambda t: terms(fold(t)))
 
     totals = sample.agg(F.coalesce(F.sum("label"), F.lit(0)).alias("toxic"), F.count("*").alias("all")).first()
     toxic, clean = totals["toxic"], totals["all"] - totals["toxic"]
     if not toxic or not clean:
         return Lexicon({}, tuple(exceptions), math.log((toxic + 0.5) / (clean + 0.5)))
     counts = (sample.select("label", F.explode(found("text")).alias("_at")).select("label", "_at.*").groupBy("term")
-              .agg(F.sum("label").alias("bad"), F.count("*").alias("n"),
+              .agg(F.sum(F.col("n") * F.col("label")).alias("bad"), F.sum(F.col("n") * (1 - F.col("label"))).alias("good"),
                    F.approx_count_distinct(F.when(F.col("label") == 1, F.col("before"))).alias("neighbours")))
-    weight = F.log((F.col("bad") + 0.5) / (toxic + 1)) - F.log((F.col("n") - F.col("bad") + 0.5) / (clean + 1))
-    best = (counts.where(F.col("neighbours") >= max(LEAST_NEIGHBOURS, LEAST_SHARE * toxic)).withColumn("weight", weight).where(F.col("weight") >= LEAST_WEIGHT)
+    counts = stored(counts.where((F.col("term") == "") | (F.col("neighbours") >= max(LEAST_NEIGHBOURS, LEAST_SHARE * toxic))), "toxic-terms")
+    words = counts.where("term = ''").first()
+    bad, good = F.col("bad") + 0.5, F.col("good") + 0.5
+    weight = F.log(bad / (words["bad"] + 1)) - F.log(good / (words["good"] + 1)) - F.sqrt(1 / bad + 1 / good)
+    best = (counts.where("term != ''").withColumn("weight", weight).where(F.col("weight") >= LEAST_WEIGHT)
             .orderBy(F.desc(F.col("weight") * F.col("bad")), "term").limit(MOST_TERMS).toPandas())
     return Lexicon(dict(zip(best["term"], best["weight"].astype(float))), tuple(exceptions), math.log(toxic / clean))
 
 
 def toxicity(text: Column, lexicon: Lexicon) -> Column:
-    """A text's toxicity from 0 to 1: the lexicon weight in it, set against its length.
+    """A text's toxicity from 0 to 1: the lexicon weight in it, divided by its length.
 
-    Each distinct term counts once, and of a word and its own beginning the heavier one. The evidence is
-    scaled down by the logarithm of the number of words, as long texts meet weak terms by chance; the
-    class prior is added and the sum read as log-odds. Words inside an exception phrase do not count.
+    Of a word and its own beginning the heavier one counts. Long texts meet weak terms by chance, so it is
+    the weight in a hundred words that tells; the class prior is added and the sum read as log-odds. Words
+    inside an exception phrase do not count.
     A null or empty text gets the score of a text without any match.
     """
     @F.pandas_udf("double")
@@ -103,10 +122,10 @@ def toxicity(text: Column, lexicon: Lexicon) -> Column:
                 if term is None:
                     spared.append((end + 1 - length, end))
                 else:
-                    best.setdefault(end + 1 - length, {})[term] = weight
-            free = (max(at.items(), key=lambda x: x[1]) for start, at in best.items() if not any(a <= start < b for a, b in spared))
-            evidence = sum(dict(free).values()) / (1 + 0.1 * math.log1p(folded.count(" ") / 100))
-            odds = lexicon.prior - 1.5 + evidence
+                    start = end + 1 - length
+                    best[start] = max(weight, best.get(start, 0.0))
+            free = sum(weight for start, weight in best.items() if not any(a <= start < b for a, b in spared))
+            odds = lexicon.prior - CHANCE + free * 100 / (folded.count(" ") + EXTRA_WORDS)
             return 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))
 
         return texts.map(score).astype(float)

@@ -64,7 +64,7 @@ def test_toxic_words_are_learned_and_disguises_undone(spark):
     plain = [f"word{chr(97 + i)}" for i in range(26)]
     rows = [(" ".join(rng.choices(plain, k=30) + (["zorgle"] if i % 4 == 0 else []) + rng.choices(plain, k=5)), int(i % 4 == 0)) for i in range(200)]
     lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"), F.col("label"), exceptions=("zorgle fish",))
-    texts = ["a zorgle here", "a Z0rglé here", "a zоrgle here", "a zorgle fish here", "wordb wordc", "", None]
+    texts = ["a zorgle here", "a Z0rglé here", "a zоrgle here", "a zorgle fish here", "wordb wordc", "", None, "wordb " * 2_000 + "zorgle"]
     scores = [r[0] for r in table(spark, texts).orderBy("doc_id").select(toxicity.toxicity(F.col("text"), lexicon)).collect()]
     assert min(scores[:3]) > 0.5 and max(scores[3:]) < 0.3 and all(0 <= s <= 1 for s in scores)
     none = toxicity.learn_lexicon(spark.createDataFrame([], "text string, label int"), F.col("label"))
