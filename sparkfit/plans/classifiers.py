@@ -25,9 +25,12 @@ RAW = "raw_features"
 FEATURES = "features"
 
 
-def prepared(df: DataFrame) -> DataFrame:
-    """Usable rows as (obs_id, ten double features, label double, Crime)."""
-    u = usable_rows(df)
+def prepared(df: DataFrame, checked: bool = False) -> DataFrame:
+    """Usable rows as (obs_id, ten double features, label double, Crime).
+
+    Rows that are ``checked`` already hold one usable row per id and are not deduplicated again.
+    """
+    u = df if checked else usable_rows(df)
     return u.select(CRIME_ID, *[as_double(u, c).alias(c) for c in CRIME_FEATURES],
                     F.col(LABEL).cast("double").alias("label"), F.col(LABEL).cast("int").alias(LABEL))
 
@@ -69,6 +72,16 @@ def class1_score(model_name: str) -> Column:
     return vector_to_array("rawPrediction")[1]
 
 
+def linear_margins(scaled: DataFrame, models: dict[int, object]) -> DataFrame:
+    """(grid_index, score, label) of every row under every fitted linear model, in one pass over the rows."""
+    def margin(model) -> Column:
+        return sum((F.col("_x")[j] * float(c) for j, c in enumerate(model.coefficients.toArray()) if c), F.lit(float(model.intercept)))
+
+    rows = scaled.select(vector_to_array(FEATURES).alias("_x"), F.col(LABEL).alias("label"))
+    each = F.array(*(F.struct(F.lit(i).alias("grid_index"), margin(m).alias("score")) for i, m in models.items()))
+    return rows.select("label", F.explode(each).alias("_at")).select("_at.*", "label")
+
+
 def coefficient_table(spark: SparkSession, model) -> DataFrame:
     """(term, coefficient) for a fitted linear model: one row per feature and the intercept."""
     coefs = [float(c) for c in model.coefficients.toArray()]
