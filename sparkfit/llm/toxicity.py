@@ -6,9 +6,11 @@ import math
 import re
 import unicodedata
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,8 +52,8 @@ class Lexicon(NamedTuple):
     prior: float
 
 
-def terms(folded: str) -> list[dict]:
-    """A folded text's words and word beginnings: how often each occurs, and a word that it follows.
+def terms(folded: str) -> dict[str, tuple[str, int]]:
+    """A folded text's words and word beginnings: a word that each follows, and how often it occurs.
 
     The empty term stands for all words of the text.
     """
@@ -63,7 +65,7 @@ def terms(folded: str) -> list[dict]:
             found[f" {word} "] = before[word], n
         if len(word) >= STEM:
             found[f" {word[:STEM]}"] = before[word], n + found.get(f" {word[:STEM]}", ("", 0))[1]
-    return [{"term": term, "before": last, "n": n} for term, (last, n) in found.items()]
+    return found
 
 
 def learn_lexicon(docs: DataFrame, label: Column, text_col: str = "text", exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
@@ -78,15 +80,20 @@ def learn_lexicon(docs: DataFrame, label: Column, text_col: str = "text", except
     known = docs.select(F.col(text_col).alias("text"), label.cast("int").alias("label")).where("label in (0, 1) and text is not null")
     sample = known.orderBy(F.xxhash64("text")).limit(LABELLED) if known.count() > LABELLED else known
 
-    @F.pandas_udf("array<struct<term:string,before:string,n:long>>")
-    def found(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: terms(fold(t)))
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 200):
+                part = batch[at:at + 200]
+                texts = [terms(fold(text)) for text in part["text"]]
+                before, n = zip(*(x for text in texts for x in text.values()))
+                yield pd.DataFrame({"label": np.repeat(part["label"].to_numpy(), [len(text) for text in texts]),
+                                    "term": [term for text in texts for term in text], "before": before, "n": n})
 
     totals = sample.agg(F.coalesce(F.sum("label"), F.lit(0)).alias("toxic"), F.count("*").alias("all")).first()
     toxic, clean = totals["toxic"], totals["all"] - totals["toxic"]
     if not toxic or not clean:
         return Lexicon({}, tuple(exceptions), math.log((toxic + 0.5) / (clean + 0.5)))
-    counts = (sample.select("label", F.explode(found("text")).alias("_at")).select("label", "_at.*").groupBy("term")
+    counts = (sample.mapInPandas(found, "label int, term string, before string, n long").groupBy("term")
               .agg(F.sum(F.col("n") * F.col("label")).alias("bad"), F.sum(F.col("n") * (1 - F.col("label"))).alias("good"),
                    F.approx_count_distinct(F.when(F.col("label") == 1, F.col("before"))).alias("neighbours")))
     counts = stored(counts.where((F.col("term") == "") | (F.col("neighbours") >= max(LEAST_NEIGHBOURS, LEAST_SHARE * toxic))), "toxic-terms")
