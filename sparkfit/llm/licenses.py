@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
@@ -80,31 +81,48 @@ def align(text: list[str], template: list[str], at: int = 0, to: int = 0) -> lis
     return found
 
 
+def key_words(templates: dict[str, list[str]]) -> dict[str, dict[str, list[int]]]:
+    """For every template its rarest words over all templates, and the places of each.
+
+    They hold more places than a notice may leave out, so every notice that is covered well enough matches one.
+    """
+    spread, keys = Counter(w for words in templates.values() for w in set(words)), {}
+    for name, words in templates.items():
+        keys[name], spare = {}, len(words) - math.ceil(COVERED * len(words))
+        for word in sorted(set(words), key=lambda w: (spread[w], -len(w), w)):
+            if sum(map(len, keys[name].values())) > spare:
+                break
+            keys[name][word] = [i for i, w in enumerate(words) if w == word]
+    return keys
+
+
 def find_notices(text: str | None, templates: dict[str, list[str]]) -> list[tuple[str, int, int, float]]:
     """``(template, start, end, coverage)`` in characters for every notice in a text.
 
-    Each place of a template's rarest word over all templates opens a stretch of twice the template's
-    length, which is aligned. Where notices overlap, the one with most matched words stays.
+    Each place of one of a template's key words opens a stretch of up to twice the template's length,
+    which is aligned. Where notices overlap, the one with most matched words stays.
     """
     text = text or ""
-    spread = Counter(w for words in templates.values() for w in set(words))
-    keys = {name: min(words, key=lambda w: (spread[w], -len(w), w)) for name, words in templates.items()}
-    spots = [(m.start(), m[0].lower()) for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(set(keys.values()))))})\b", text, re.I)]
+    keys = key_words(templates)
+    listed = "|".join(map(re.escape, sorted({w for places in keys.values() for w in places})))
+    spots = [(m.start(), m[0].lower()) for m in re.finditer(rf"(?<![^\W_])(?:{listed})(?![^\W_])", text, re.I)]
     found = []
     for name, words in templates.items():
-        reach = 12 * len(words) + 40
-        for start in (at for at, key in spots if key == keys[name]):
-            low = max(0, start - reach)
-            tokens = list(_WORD.finditer(text, low, start + reach))
+        reach, extra, whole = 12 * len(words) + 40, len(words) // 4, 0
+        for start, word in spots:
+            if word not in keys[name] or start < whole:
+                continue
+            tokens = list(_WORD.finditer(text, max(0, start - reach), start + reach))
             key = next((i for i, m in enumerate(tokens) if m.start() == start), None)
             if key is None:
                 continue
-            place = words.index(keys[name])
-            extra = len(words) // 4
-            part = tokens[max(0, key - place - extra):key + len(words) - place + extra]
-            pairs = align([m[0].lower() for m in part], words)
-            if len(pairs) >= COVERED * len(words):
-                found.append((len(pairs), name, part[pairs[0][0]].start(), part[pairs[-1][0]].end(), len(pairs) / len(words)))
+            for place in keys[name][word]:
+                part = tokens[max(0, key - place - extra):key + len(words) - place + extra]
+                pairs = align([m[0].lower() for m in part], words)
+                if len(pairs) >= COVERED * len(words):
+                    found.append((len(pairs), name, part[pairs[0][0]].start(), part[pairs[-1][0]].end(), len(pairs) / len(words)))
+                if len(pairs) == len(words):
+                    whole = part[pairs[-1][0]].end()
     kept: list[tuple[str, int, int, float]] = []
     for _, name, start, end, share in sorted(found, key=lambda x: (-x[0], -x[4], x[2], x[1])):
         if all(end <= a or b <= start for _, a, b, _ in kept):

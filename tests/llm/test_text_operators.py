@@ -59,6 +59,19 @@ def test_license_notices(spark):
     assert texts[0][got[0]["start"]:got[0]["stop"]] == "Released under the MIT License"
 
 
+def test_license_notices_may_lack_any_fifth_of_the_words():
+    templates = {name: re.findall(r"[^\W_]+", text.lower()) for name, text in licenses.TEMPLATES.items()}
+    texts = {"Licensed under the MIT License": ("MIT", 4 / 5), "This program is licensed under the GNU General Public License, version 3": ("GPL-3.0", 11 / 12)}
+    for text, want in texts.items():
+        assert [(name, share) for name, _, _, share in licenses.find_notices(f"Intro. {text}. More.", templates)] == [want]
+    for name, words in templates.items():
+        spare = len(words) // 5
+        for at in range(len(words)):
+            gone = {(at + i) % len(words) for i in range(spare)}
+            notice = " ".join("other" if i in gone else w for i, w in enumerate(words))
+            assert licenses.find_notices(notice, {name: words}), (name, notice)
+
+
 def test_toxic_words_are_learned_and_disguises_undone(spark):
     rng = random.Random(1)
     plain = [f"word{chr(97 + i)}" for i in range(26)]
