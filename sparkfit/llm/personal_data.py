@@ -51,6 +51,15 @@ def _mod97(hit: Column) -> Column:
 
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 _ALWAYS = lambda hit: F.lit(True)
+#: Countries by the length of their account numbers (IBANs), those outside the official register included.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "AX DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE GG IE IM JE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items())
 
 #: The kinds every scan reports, in the order that breaks ties.
 BASE = [
@@ -61,8 +70,8 @@ BASE = [
 ]
 #: Kinds found besides; a national phone number counts only with a context word.
 MORE = [
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b", "", _mod97, 0.8, "iban|account|konto"),
-    Kind("secret", r"(?i)\b(?:token|secret|password|api[_-]?key)\x20{0,3}[=:]\x20{0,3}[\"'][^\"'\s]{12,200}+[\"']", "", _ALWAYS, 0.8, "login|auth"),
+    Kind("iban", rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})\b", "", _mod97, 0.8, "iban|account|konto"),
+    Kind("secret", r"(?i)\b(?:token|secret|password|api[_-]?key)\x20{0,3}[=:]\x20{0,3}[\"'][^\"'\s]{12,}+[\"']", "", _ALWAYS, 0.8, "login|auth"),
     Kind("national_phone", r"(?<![0-9+])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])", "", _ALWAYS, 0.3, "phone|call|tel|mobile|fax"),
 ]
 

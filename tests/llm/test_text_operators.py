@@ -123,6 +123,17 @@ def test_personal_data_spans(spark):
     assert [r["text"] for r in masked] == [None, "é <email> 😀 <ip>!", "<iban> <secret> call <national_phone>"]
 
 
+def test_account_numbers_end_where_their_country_says_and_secrets_have_any_length(spark):
+    # Published example account numbers; the secret is made up for this test.
+    numbers = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "NO93 8601 1117 947", "MT84MALT011000012345MTLCAST001S"]
+    texts = [f"to {number}{after}" for number in numbers for after in (" Thanks", " BIC", " 7", ".", "")]
+    secret = "token='" + "x1" * 5_000 + "'"
+    masked = personal_data.mask_personal_data(table(spark, [*texts, f"a {secret} b"])).orderBy("doc_id").collect()
+    assert [r["text"] for r in masked] == [f"to <iban>{after}" for _ in numbers for after in (" Thanks", " BIC", " 7", ".", "")] + ["a <secret> b"]
+    spans = personal_data.find_personal_data(table(spark, [texts[0], texts[1], secret])).orderBy("doc_id").select(personal_data.span_list("spans")).collect()
+    assert [r[0] for r in spans] == ["iban:3:30", "iban:3:30", f"secret:0:{len(secret)}"]
+
+
 @pytest.mark.parametrize("text", ODD_TEXTS[:9])
 def test_folding_never_fails(text):
     assert toxicity.fold(text).startswith(" ")
