@@ -23,9 +23,8 @@ LOOKALIKES = str.maketrans("абвгеіјкмнорстухѕԁɡαβεικνο
 SUBSTITUTES = str.maketrans("013457@$", "oieastas")
 #: Phrases in which a lexicon word is harmless.
 EXCEPTIONS = ("clown fish", "trash can", "trash bin", "sore loser clause", "idiot proof")
-#: A lexicon term needs this many different neighbours in toxic documents (or this share of their number) and
-#: this weight; the strongest terms are kept.
-LEAST_NEIGHBOURS, LEAST_SHARE, LEAST_WEIGHT, MOST_TERMS = 4, 0.01, 1.0, 5_000
+#: A lexicon term needs this many different neighbours in toxic documents, however many there are, and this weight.
+LEAST_NEIGHBOURS, LEAST_WEIGHT = 4, 1.0
 #: Evidence is the lexicon weight in a hundred words, less what clean texts may reach by chance. Texts are taken to be
 #: this many words longer than they are, so that one weak term in a short text is not enough.
 CHANCE, EXTRA_WORDS = 3.0, 50
@@ -74,8 +73,8 @@ def learn_lexicon(docs: DataFrame, label: Column, text_col: str = "text", except
     A term's weight says how much more frequent it is among the words of toxic documents than of clean ones:
     the logarithm of that ratio, less its standard error, so rare terms count little. A term must follow
     several different words in toxic documents: what only copies of one text have in common does not count
-    as toxic. At most ``LABELLED`` documents are used, chosen by a hash, so the lexicon's cost has a bound;
-    at most ``MOST_TERMS`` terms are kept. Without labelled documents the lexicon is empty.
+    as toxic. At most ``LABELLED`` documents are used, chosen by a hash, so the lexicon's cost and size
+    have a bound. Without labelled documents the lexicon is empty.
     """
     known = docs.select(F.col(text_col).alias("text"), label.cast("int").alias("label")).where("label in (0, 1) and text is not null")
     sample = known.orderBy(F.xxhash64("text")).limit(LABELLED) if known.count() > LABELLED else known
@@ -96,12 +95,11 @@ def learn_lexicon(docs: DataFrame, label: Column, text_col: str = "text", except
     counts = (sample.mapInPandas(found, "label int, term string, before string, n long").groupBy("term")
               .agg(F.sum(F.col("n") * F.col("label")).alias("bad"), F.sum(F.col("n") * (1 - F.col("label"))).alias("good"),
                    F.approx_count_distinct(F.when(F.col("label") == 1, F.col("before"))).alias("neighbours")))
-    counts = stored(counts.where((F.col("term") == "") | (F.col("neighbours") >= max(LEAST_NEIGHBOURS, LEAST_SHARE * toxic))), "toxic-terms")
+    counts = stored(counts.where((F.col("term") == "") | (F.col("neighbours") >= LEAST_NEIGHBOURS)), "toxic-terms")
     words = counts.where("term = ''").first()
     bad, good = F.col("bad") + 0.5, F.col("good") + 0.5
     weight = F.log(bad / (words["bad"] + 1)) - F.log(good / (words["good"] + 1)) - F.sqrt(1 / bad + 1 / good)
-    best = (counts.where("term != ''").withColumn("weight", weight).where(F.col("weight") >= LEAST_WEIGHT)
-            .orderBy(F.desc(F.col("weight") * F.col("bad")), "term").limit(MOST_TERMS).toPandas())
+    best = counts.where("term != ''").select("term", weight.alias("weight")).where(F.col("weight") >= LEAST_WEIGHT).toPandas()
     return Lexicon(dict(zip(best["term"], best["weight"].astype(float))), tuple(exceptions), math.log(toxic / clean))
 
 

@@ -84,6 +84,15 @@ def test_toxic_words_are_learned_and_disguises_undone(spark):
     assert table(spark, texts).where(toxicity.toxicity(F.col("text"), none) > 0.5).count() == 0
 
 
+def test_rare_toxic_words_stay_known_among_many_documents(spark):
+    rng = random.Random(3)
+    plain = [f"word{chr(97 + i)}" for i in range(26)]
+    rows = [(" ".join(rng.choices(plain, k=20) + (["zorgle"] if i % 2 else [])), i % 2) for i in range(2_400)]
+    rows += [(" ".join([*rng.choices(plain, k=20), word, "blarfet"]), 1) for word in plain[:8]]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"), F.col("label"))
+    assert {" zorgle ", " blarfet "} <= set(lexicon.weights) and not any("word" in term for term in lexicon.weights)
+
+
 def test_packing_fills_sequences_without_gaps(spark):
     rng = random.Random(2)
     texts = ODD_TEXTS + ["tok " * rng.randint(1, 900) for _ in range(150)]
