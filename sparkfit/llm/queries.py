@@ -77,7 +77,7 @@ def learned_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
     labels = (read_table(spark, data_dir, "labels").where(F.col("toxic").isNotNull() & ~held_out("doc_id"))
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return toxicity.learn_lexicon(docs.join(labels, "doc_id"), F.col("toxic"))
+    return toxicity.learn_lexicon(docs.join(labels, "doc_id"), F.col("toxic"), id_col="doc_id")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ LEAST_NEIGHBOURS, LEAST_WEIGHT = 4, 1.0
 #: Evidence is the lexicon weight in a hundred words, less what clean texts may reach by chance. Texts are taken to be
 #: this many words longer than they are, so that one weak term in a short text is not enough.
 CHANCE, EXTRA_WORDS = 3.0, 50
-#: Labelled documents that a lexicon is learned from at most, by the order of a hash of their text.
+#: Of more labelled documents than this, a lexicon is learned from about this many, drawn by a hash.
 LABELLED = 60_000
 STEM = 5
 _DISGUISED = re.compile(r"(?<=[^\W\d_])[013457@$]+(?=[^\W\d_])")
@@ -67,17 +67,21 @@ def terms(folded: str) -> dict[str, tuple[str, int]]:
     return found
 
 
-def learn_lexicon(docs: DataFrame, label: Column, text_col: str = "text", exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
+def learn_lexicon(docs: DataFrame, label: Column, text_col: str = "text", exceptions: tuple[str, ...] = EXCEPTIONS,
+                  id_col: str | None = None) -> Lexicon:
     """Learns which terms mark toxic documents from rows whose ``label`` is 0 or 1; others are passed over.
 
     A term's weight says how much more frequent it is among the words of toxic documents than of clean ones:
     the logarithm of that ratio, less its standard error, so rare terms count little. A term must follow
     several different words in toxic documents: what only copies of one text have in common does not count
-    as toxic. At most ``LABELLED`` documents are used, chosen by a hash, so the lexicon's cost and size
-    have a bound. Without labelled documents the lexicon is empty.
+    as toxic. Of more than ``LABELLED`` documents about that many are used, so the lexicon's cost and size
+    have a bound. A hash of id and text draws each on its own, where it lies; without ``id_col`` copies of a
+    text are drawn together. Without labelled documents the lexicon is empty.
     """
-    known = docs.select(F.col(text_col).alias("text"), label.cast("int").alias("label")).where("label in (0, 1) and text is not null")
-    sample = known.orderBy(F.xxhash64("text")).limit(LABELLED) if known.count() > LABELLED else known
+    draw = F.pmod(F.xxhash64(*([id_col] if id_col else []), text_col), F.lit(1 << 32))
+    known = docs.select(F.col(text_col).alias("text"), label.cast("int").alias("label"), draw.alias("draw")).where("label in (0, 1) and text is not null")
+    count = known.count()
+    sample = known.where(F.col("draw") < (LABELLED << 32) // count) if count > LABELLED else known
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

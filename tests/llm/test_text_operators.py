@@ -93,6 +93,17 @@ def test_rare_toxic_words_stay_known_among_many_documents(spark):
     assert {" zorgle ", " blarfet "} <= set(lexicon.weights) and not any("word" in term for term in lexicon.weights)
 
 
+def test_copies_of_one_text_do_not_fill_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "LABELLED", 400)
+    rng = random.Random(4)
+    plain = [f"word{chr(97 + i)}" for i in range(26)]
+    rows = [(i, " ".join(rng.choices(plain, k=20) + (["zorgle"] if i % 2 else [])), i % 2) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    first = docs.where("label = 0").orderBy(F.xxhash64("text")).first()["text"]
+    copies = spark.range(1_000, 1_800).select(F.col("id").alias("doc_id"), F.lit(first).alias("text"), F.lit(0).alias("label"))
+    assert " zorgle " in toxicity.learn_lexicon(docs.union(copies), F.col("label"), id_col="doc_id").weights
+
+
 def test_packing_fills_sequences_without_gaps(spark):
     rng = random.Random(2)
     texts = ODD_TEXTS + ["tok " * rng.randint(1, 900) for _ in range(150)]
