@@ -20,8 +20,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the corpus declares; texts like none of them, or without letters, go."""
-    found = language.identify_languages(docs, language.learn_text_model(docs), F.col("text"), F.col("lang"), host=F.col("source"))
+    """Documents in a language that the corpus declares; texts like none of them, or without letters, go.
+
+    If the corpus declares no language, every text with letters stays.
+    """
+    model = language.learn_text_model(docs)
+    if model.languages == [language.UNKNOWN]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(docs, model, F.col("text"), F.col("lang"), host=F.col("source"))
     return found.where(F.col("language") != language.UNKNOWN).select(docs.columns)
 
 

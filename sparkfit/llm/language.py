@@ -41,7 +41,7 @@ def sequences(text: str | None) -> np.ndarray:
 
 
 def learn_text_model(docs: DataFrame, text_col: str = "text", language_col: str = "lang") -> TextModel:
-    """Counts sequences of all texts with a two- or three-letter language code.
+    """Counts sequences of all texts with a two- or three-letter language code; a region after it, as in ``en-US``, is cut off.
 
     Tasks send one count per language and bucket, so the model's size does not depend on the corpus.
     """
@@ -56,7 +56,8 @@ def learn_text_model(docs: DataFrame, text_col: str = "text", language_col: str
             at = np.flatnonzero(n)
             yield pd.DataFrame({"language": language, "bucket": at, "n": n[at]})
 
-    known = docs.select(F.lower(language_col).alias("language"), F.col(text_col).alias("text")).where("language rlike '^[a-z]{2,3}$' and text is not null")
+    code = F.lower(F.regexp_extract(language_col, "^([A-Za-z]{2,3})(?:[-_]|$)", 1))
+    known = docs.select(code.alias("language"), F.col(text_col).alias("text")).where("language != '' and text is not null")
     cells = known.mapInPandas(count, "language string, bucket int, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(set(cells["language"]) - {UNKNOWN})
     counts = np.full((len(languages) + 1, BUCKETS), 0.5)

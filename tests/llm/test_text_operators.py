@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sparkfit.llm import language, licenses, packing, personal_data, piece_encoding, toxicity, url_rules
 
 ODD_TEXTS = [None, "", " ", "\n", "a  b\tc ", "ﬁ Ａ 中文 😀é", "<s></s><0x0A>", "word " * 20_000, "▁▁ x▁y", "1" * 5_000, "a.b,c!! $$$ don't"]
@@ -51,6 +52,14 @@ def test_languages_use_all_evidence(spark):
     assert page.select(F.trim(language.visible_text("html")), language.declared_language("html"), language.address_language("url")).first()[:] == ("A b", "fr", "es")
 
 
+@pytest.mark.parametrize("codes", [("en-US", "de_AT"), (None, None), ("English", "")])
+def test_documents_stay_whatever_form_their_language_has(spark, codes):
+    texts = ["the cat and the dog went to the house with", "der hund und die katze gehen in das haus mit"]
+    rows = [(i, text, code, "a.org") for i, (text, code) in enumerate(zip(texts, codes))] + [(2, "123 456", codes[0], "a.org"), (3, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_unknown_language(spark, docs, "").collect()) == [0, 1]
+
+
 def test_license_notices(spark):
     texts = ["Intro. Released under the MIT License. More.", "licensed under the Apache license version 2.0\n" * 2, "the license of a driver under version two", None, "",
              "x " * 20_000 + "This work is licensed under the GNU General Public License, version 3."]
