@@ -1,4 +1,4 @@
-"""Packing token sequences: a configuration linear program over the histogram of lengths."""
+"""Packing token sequences: knapsack patterns over the histogram of lengths."""
 
 from __future__ import annotations
 
@@ -62,9 +62,9 @@ def plan_sequences(histogram: dict[int, int], capacity: int = 1024) -> Plan:
 def _plan(histogram: dict[int, int], capacity: int, favour: float) -> Plan:
     """Covers ``histogram`` (pieces by length, none longer than ``capacity``) with few sequences.
 
-    Multiplicative weights solve the covering program: the price of a length grows with the share of
-    its pieces still open, a knapsack finds the pattern of greatest price, and the pattern is used for
-    a part of the pieces it has. Rounding is the same step with whole multiples until nothing is left.
+    Each turn takes the longest open length and fills the room beside it by a knapsack. Prices are nearly
+    in proportion to length and a little higher for lengths with many pieces still open. The first turns
+    use their pattern for a part of the pieces it has, later ones as often as it fits.
     Work depends on the number of distinct lengths, not on that of pieces.
     """
     lengths = np.array(sorted(histogram), np.int64)
