@@ -7,14 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfit.llm import language, licenses, near_text, near_vectors, packing, personal_data, piece_encoding, top_products, toxicity, url_rules
+from sparkfit.llm import (conversation_trie, language, licenses, near_text, near_vectors, packing, personal_data, piece_encoding, quality,
+                          spelling, top_products, toxicity, url_rules)
+from sparkfit.llm.labelled import labelled_sample
 from sparkfit.sources.tables import read_table
 
 #: Allowed and blocked parts of the web; the longest entry that fits a URL decides.
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block")]
-#: Toxicity scores from here on count as toxic.
-TOXIC = 0.3
+#: Toxicity scores from here on count as toxic, quality scores from here on as good.
+TOXIC, GOOD = 0.3, 0.3
+#: Lexicon and ranking are learned from about this many labelled documents, or from all if there are fewer.
+LABELLED_FOR_TOXICITY, LABELLED_FOR_QUALITY = 60_000, 20_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -67,23 +71,21 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
 
 
-def held_out(key: str) -> F.Column:
-    """True for the quarter of ids whose labels are never learned from."""
-    return F.coalesce(F.crc32(F.col(key).cast("string")) % 4 == 2, F.lit(False))
+def held_out(key: str, one_in: int, remainder: int) -> F.Column:
+    """True for the share of ids whose labels are never learned from."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % one_in == remainder, F.lit(False))
 
 
 def learned_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
     """The toxic lexicon learned from the labelled documents of a data folder that are not held out."""
-    labels = (read_table(spark, data_dir, "labels").where(F.col("toxic").isNotNull() & ~held_out("doc_id"))
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return toxicity.learn_lexicon(docs.join(labels, "doc_id"), F.col("toxic"), id_col="doc_id")
+    labels = read_table(spark, data_dir, "labels").where(~held_out("doc_id", 4, 2))
+    return toxicity.learn_lexicon(labelled_sample(read_table(spark, data_dir, "documents"), labels, "toxic", LABELLED_FOR_TOXICITY))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all documents, and which of them the lexicon was not learned from."""
     score = toxicity.toxicity(F.col("text"), learned_lexicon(spark, data_dir))
-    return (read_table(spark, data_dir, "documents").select("doc_id", held_out("doc_id").alias("held_out"), score.alias("score"))
+    return (read_table(spark, data_dir, "documents").select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= TOXIC).cast("int")))
 
 
@@ -99,3 +101,24 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
                         F.sha2(personal_data.span_list("base_spans"), 256).alias("base_sha256"),
                         personal_data.span_list("spans").alias("spans"))
+
+
+def spelling_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All words that occur at least five times in all documents, with the far more frequent form each may stand for."""
+    counts = spelling.word_counts(read_table(spark, data_dir, "documents"))
+    return spelling.spelling_variants(counts.where("n >= 5"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of all documents, and which of them the ranking was not learned from."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~held_out("doc_id", 5, 0))
+    ranking = quality.learn_ranking(labelled_sample(docs, labels, "quality", LABELLED_FOR_QUALITY))
+    return (docs.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), quality.quality(F.col("text"), ranking).alias("score"))
+            .withColumn("predicted", (F.col("score") >= GOOD).cast("int")))
+
+
+def conversation_prefix_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the branched conversations, with its members and what storing it once saves."""
+    turns = conversation_trie.ordered_turns(read_table(spark, data_dir, "conversations"))
+    return conversation_trie.prefix_trie(conversation_trie.with_borrowed_openings(turns))

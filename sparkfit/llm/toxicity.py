@@ -28,8 +28,6 @@ LEAST_NEIGHBOURS, LEAST_WEIGHT = 4, 1.0
 #: Evidence is the lexicon weight in a hundred words, less what clean texts may reach by chance. Texts are taken to be
 #: this many words longer than they are, so that one weak term in a short text is not enough.
 CHANCE, EXTRA_WORDS = 3.0, 50
-#: Of more labelled documents than this, a lexicon is learned from about this many, drawn by a hash.
-LABELLED = 60_000
 STEM = 5
 _DISGUISED = re.compile(r"(?<=[^\W\d_])[013457@$]+(?=[^\W\d_])")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -67,22 +65,16 @@ def terms(folded: str) -> dict[str, tuple[str, int]]:
     return found
 
 
-def learn_lexicon(docs: DataFrame, label: Column, text_col: str = "text", exceptions: tuple[str, ...] = EXCEPTIONS,
-                  id_col: str | None = None) -> Lexicon:
-    """Learns which terms mark toxic documents from rows whose ``label`` is 0 or 1; others are passed over.
+def learn_lexicon(docs: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
+    """Learns which terms mark toxic documents from ``docs(text, label)``, a sample with label 1 for toxic ones.
 
     A term's weight says how much more frequent it is among the words of toxic documents than of clean ones:
     the logarithm of that ratio, less its standard error, so rare terms count little. A term must follow
     several different words in toxic documents: what only copies of one text have in common does not count
-    as toxic. Of more than ``LABELLED`` documents about that many are used, so the lexicon's cost and size
-    have a bound. A hash of id and text draws each on its own, where it lies; without ``id_col`` copies of a
-    text are drawn together. Without labelled documents the lexicon is empty.
+    as toxic. Rows without a text, or with another label than 0 or 1, are passed over. The lexicon's size and
+    the work grow with the sample, which is read once; tasks add up their terms before they are shuffled.
+    Without documents of both kinds the lexicon is empty.
     """
-    draw = F.pmod(F.xxhash64(*([id_col] if id_col else []), text_col), F.lit(1 << 32))
-    known = docs.select(F.col(text_col).alias("text"), label.cast("int").alias("label"), draw.alias("draw")).where("label in (0, 1) and text is not null")
-    count = known.count()
-    sample = known.where(F.col("draw") < (LABELLED << 32) // count) if count > LABELLED else known
-
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 200):
@@ -92,15 +84,16 @@ def learn_lexicon(docs: DataFrame, label: Column, text_col: str = "text", except
                 yield pd.DataFrame({"label": np.repeat(part["label"].to_numpy(), [len(text) for text in texts]),
                                     "term": [term for text in texts for term in text], "before": before, "n": n})
 
-    totals = sample.agg(F.coalesce(F.sum("label"), F.lit(0)).alias("toxic"), F.count("*").alias("all")).first()
-    toxic, clean = totals["toxic"], totals["all"] - totals["toxic"]
-    if not toxic or not clean:
-        return Lexicon({}, tuple(exceptions), math.log((toxic + 0.5) / (clean + 0.5)))
-    counts = (sample.mapInPandas(found, "label int, term string, before string, n long").groupBy("term")
+    known = docs.where("label in (0, 1) and text is not null").select("text", F.col("label").cast("int").alias("label"))
+    counts = (known.mapInPandas(found, "label int, term string, before string, n long").groupBy("term")
               .agg(F.sum(F.col("n") * F.col("label")).alias("bad"), F.sum(F.col("n") * (1 - F.col("label"))).alias("good"),
+                   F.sum("label").alias("toxic"), F.count("*").alias("all"),
                    F.approx_count_distinct(F.when(F.col("label") == 1, F.col("before"))).alias("neighbours")))
     counts = stored(counts.where((F.col("term") == "") | (F.col("neighbours") >= LEAST_NEIGHBOURS)), "toxic-terms")
-    words = counts.where("term = ''").first()
+    words = counts.where("term = ''").first()  # the empty term occurs once in every document
+    toxic, clean = (words["toxic"], words["all"] - words["toxic"]) if words else (0, 0)
+    if not toxic or not clean:
+        return Lexicon({}, tuple(exceptions), math.log((toxic + 0.5) / (clean + 0.5)))
     bad, good = F.col("bad") + 0.5, F.col("good") + 0.5
     weight = F.log(bad / (words["bad"] + 1)) - F.log(good / (words["good"] + 1)) - F.sqrt(1 / bad + 1 / good)
     best = counts.where("term != ''").select("term", weight.alias("weight")).where(F.col("weight") >= LEAST_WEIGHT).toPandas()

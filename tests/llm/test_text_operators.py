@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sparkfit.llm import language, licenses, packing, personal_data, piece_encoding, toxicity, url_rules
+from sparkfit.llm.labelled import labelled_sample
 
 ODD_TEXTS = [None, "", " ", "\n", "a  b\tc ", "ﬁ Ａ 中文 😀é", "<s></s><0x0A>", "word " * 20_000, "▁▁ x▁y", "1" * 5_000, "a.b,c!! $$$ don't"]
 
@@ -85,11 +86,11 @@ def test_toxic_words_are_learned_and_disguises_undone(spark):
     rng = random.Random(1)
     plain = [f"word{chr(97 + i)}" for i in range(26)]
     rows = [(" ".join(rng.choices(plain, k=30) + (["zorgle"] if i % 4 == 0 else []) + rng.choices(plain, k=5)), int(i % 4 == 0)) for i in range(200)]
-    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"), F.col("label"), exceptions=("zorgle fish",))
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"), exceptions=("zorgle fish",))
     texts = ["a zorgle here", "a Z0rglé here", "a zоrgle here", "a zorgle fish here", "wordb wordc", "", None, "wordb " * 2_000 + "zorgle"]
     scores = [r[0] for r in table(spark, texts).orderBy("doc_id").select(toxicity.toxicity(F.col("text"), lexicon)).collect()]
     assert min(scores[:3]) > 0.5 and max(scores[3:]) < 0.3 and all(0 <= s <= 1 for s in scores)
-    none = toxicity.learn_lexicon(spark.createDataFrame([], "text string, label int"), F.col("label"))
+    none = toxicity.learn_lexicon(spark.createDataFrame([], "text string, label int"))
     assert table(spark, texts).where(toxicity.toxicity(F.col("text"), none) > 0.5).count() == 0
 
 
@@ -98,19 +99,19 @@ def test_rare_toxic_words_stay_known_among_many_documents(spark):
     plain = [f"word{chr(97 + i)}" for i in range(26)]
     rows = [(" ".join(rng.choices(plain, k=20) + (["zorgle"] if i % 2 else [])), i % 2) for i in range(2_400)]
     rows += [(" ".join([*rng.choices(plain, k=20), word, "blarfet"]), 1) for word in plain[:8]]
-    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"), F.col("label"))
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
     assert {" zorgle ", " blarfet "} <= set(lexicon.weights) and not any("word" in term for term in lexicon.weights)
 
 
-def test_copies_of_one_text_do_not_fill_the_sample(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "LABELLED", 400)
-    rng = random.Random(4)
-    plain = [f"word{chr(97 + i)}" for i in range(26)]
-    rows = [(i, " ".join(rng.choices(plain, k=20) + (["zorgle"] if i % 2 else [])), i % 2) for i in range(800)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    first = docs.where("label = 0").orderBy(F.xxhash64("text")).first()["text"]
-    copies = spark.range(1_000, 1_800).select(F.col("id").alias("doc_id"), F.lit(first).alias("text"), F.lit(0).alias("label"))
-    assert " zorgle " in toxicity.learn_lexicon(docs.union(copies), F.col("label"), id_col="doc_id").weights
+def test_labelled_sample_is_bounded_and_blind_to_texts(spark):
+    docs = spark.range(4_000).select(F.col("id").alias("doc_id"), F.lit("one text").alias("text"), F.lit("old").alias("label"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    odd = spark.createDataFrame([(None, 1), (3, None), (5, 7), (8, 1)], "doc_id long, toxic int")
+    for most, least_found, most_found in ((10_000, 4_000, 4_000), (400, 300, 500)):
+        drawn = labelled_sample(docs, labels.union(odd), "toxic", most).toPandas()
+        assert least_found <= len(drawn) <= most_found and drawn["doc_id"].is_unique and list(drawn) == ["doc_id", "text", "label"]
+        assert (drawn["label"] == drawn["doc_id"].map(lambda i: 1 if i == 8 else i % 2)).all()
+    assert labelled_sample(docs, labels.limit(0), "toxic", 10).count() == 0
 
 
 def test_packing_fills_sequences_without_gaps(spark):
