@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkfit.operators.running import running_totals
+from sparkfit.operators.running import running_totals, stable_checkpoint
 from sparkfit.operators.validation import dedupe, valid_label
 from sparkfit.schema import CRIME_ID, DECISION_POINTS, LABEL
 
@@ -41,21 +41,20 @@ def _keys_or_all(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumn(ALL, F.lit(0)), [ALL]
 
 
-def curve_points(rows: DataFrame, keys: list[str], score: str = "score", label: str = "label") -> DataFrame:
-    """One row per key and distinct score, in descending-score cumulative form.
+def curve_points(rows: DataFrame, keys: list[str], score: str = "score", label: str = "label", weight: Column | int = 1) -> DataFrame:
+    """One row per key and distinct score, in descending-score cumulative form. A row stands for ``weight`` equal ones.
 
     Columns: keys, threshold, pos, neg (rows at that score), tp, fp (rows scoring at or
     above it), rank (1-based position of the score), P, N (key totals), D (distinct scores).
     """
     rows, keys = _keys_or_all(rows, keys)
     counts = (rows.groupBy(*keys, F.col(score).alias("threshold"))
-              .agg(F.sum(F.col(label)).cast("bigint").alias("pos"),
-                   F.sum(1 - F.col(label)).cast("bigint").alias("neg")))
+              .agg(F.sum(F.col(label) * weight).cast("bigint").alias("pos"),
+                   F.sum((1 - F.col(label)) * weight).cast("bigint").alias("neg")))
     cum = running_totals(counts, [F.col("threshold").desc()],
                          {"tp": F.col("pos"), "fp": F.col("neg"), "rank": F.lit(1).cast("bigint")},
                          keys=keys, prefix="")
-    totals = counts.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                                       F.count(F.lit(1)).alias("D"))
+    totals = cum.groupBy(*keys).agg(F.max("tp").alias("P"), F.max("fp").alias("N"), F.max("rank").alias("D"))
     # One row per key: keys are few by contract of this function (models, folds, grid points).
     return cum.join(F.broadcast(totals), keys, "inner")
 
@@ -119,6 +118,53 @@ def binned_areas(rows: DataFrame, keys: list[str], num_bins: int = 1000,
     return out if keys else out.drop(ALL)
 
 
+def area_differences(rows: DataFrame, id_col: str = CRIME_ID) -> DataFrame:
+    """ROC areas of every two models on the rows that both score, their difference and its standard error.
+
+    ``rows(model, id, score, label)`` holds one row per model and id. The placement of a positive is the share of
+    negatives below it, that of a negative the share of positives above it, ties counting half; how the two models'
+    placements differ from row to row gives the standard error (DeLong's method). Placements are kept as whole numbers of
+    half rows, so models that rank alike differ by exactly 0. The error is null with fewer than two rows of a class.
+    """
+    scores = F.array_sort(F.collect_list(F.struct("model", "score")))
+    pairs = F.flatten(F.transform("scores", lambda a: F.transform(
+        F.filter("scores", lambda b: b["model"] > a["model"]),
+        lambda b: F.struct(a["model"].alias("model_a"), b["model"].alias("model_b"), a["score"].alias("score_a"), b["score"].alias("score_b")))))
+    pair = ["model_a", "model_b"]
+    alike = [*pair, "label", "score_a", "score_b"]  # rows equal in these are counted, not kept
+    cells = stable_checkpoint(rows.groupBy(id_col).agg(F.first("label").alias("label"), scores.alias("scores"))
+                              .select("label", F.inline(pairs)).groupBy(*alike).agg(F.count("*").alias("n")))
+
+    sides = F.array(*(F.struct(F.lit(side).alias("side"), F.col(f"score_{side}").alias("score")) for side in "ab"))
+    points = curve_points(cells.select(*pair, "label", "n", F.inline(sides)), [*pair, "side"], weight=F.col("n"))
+    placed = cells
+    for side in "ab":
+        placed = placed.join(points.where(F.col("side") == side).select(
+            *pair, F.col("threshold").alias(f"score_{side}"), ((F.col("N") - F.col("fp")) * 2 + F.col("neg")).alias(f"below_{side}"),
+            (F.col("tp") * 2 - F.col("pos")).alias(f"above_{side}")), [*pair, f"score_{side}"])
+
+    whole = "decimal(19,0)"
+    positive, n = F.col("label") == 1, F.col("n").cast(whole)
+    gap = F.when(positive, F.col("below_a") - F.col("below_b")).otherwise(F.col("above_a") - F.col("above_b"))
+    by_class = placed.withColumn("gap", gap.cast(whole)).groupBy(*pair, "label").agg(
+        F.sum("n").alias("rows"), F.min("gap").alias("least"), F.sum(n * F.col("gap")).alias("sum"), F.sum(n * (F.col("gap") * F.col("gap"))).alias("squares"),
+        F.sum(n * F.col("below_a")).alias("a"), F.sum(n * F.col("below_b")).alias("b"))
+    # Sums of gaps above the least one: exactly 0 if all gaps are equal.
+    above, above_squares = (x.cast("double") for x in (
+        F.col("sum") - F.col("rows") * F.col("least"),
+        F.col("squares") - F.col("least") * F.col("sum") * 2 + F.col("rows") * (F.col("least") * F.col("least"))))
+    spread = by_class.withColumn("variance", F.when(F.col("rows") > 1, (above_squares - above * above / F.col("rows")) / (F.col("rows") - 1)))
+    both = spread.groupBy(*pair).agg(*(F.max(F.when(F.col("label") == label, F.col(c))).alias(f"{c}_{label}")
+                                       for label in (0, 1) for c in ("rows", "variance", "a", "b"))).where("rows_0 > 0 and rows_1 > 0")
+    neg, pos = F.col("rows_0").cast("double"), F.col("rows_1").cast("double")
+    halves = neg * pos * 2
+    error = F.sqrt(F.col("variance_1") / (neg * neg * pos * 4) + F.col("variance_0") / (pos * pos * neg * 4))
+    return both.select(
+        *pair, (F.col("rows_0") + F.col("rows_1")).alias("rows"), (F.col("a_1").cast("double") / halves).alias("area_a"),
+        (F.col("b_1").cast("double") / halves).alias("area_b"), ((F.col("a_1") - F.col("b_1")).cast("double") / halves).alias("difference"),
+        error.alias("std_error")).withColumn("z", F.try_divide("difference", "std_error"))
+
+
 def roc_points(rows: DataFrame, keys: list[str]) -> DataFrame:
     p = curve_points(rows, keys)
     return p.select(*keys, "threshold", "tp", "fp",

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
+from sparkfit.functions.hashing import hash_bucket
 from sparkfit.functions.kernels import Kernel
 from sparkfit.schema import KERNEL_FEATURES
 
@@ -124,31 +125,32 @@ def pair_value(kernel: Kernel, a: list[Column], b: list[Column]) -> Column:
 def blockwise_kernel_scores(rows: DataFrame, prototypes: DataFrame, kernels: dict[int, Kernel],
                             id_cols: list[str], carry: list[str] | None = None,
                             features: list[str] = KERNEL_FEATURES, row_blocks: int | None = None,
-                            prototypes_per_block: int = MAX_BROADCAST_PROTOTYPES // 4) -> DataFrame:
+                            prototypes_per_block: int = MAX_BROADCAST_PROTOTYPES // 4, by: list[str] | None = None) -> DataFrame:
     """Kernel scores without shipping all prototypes to every task.
 
     Rows fall into ``row_blocks`` hash blocks and each model's prototypes into blocks of about
     ``prototypes_per_block``; every (row block, prototype block) pair is one join group, so a
-    task holds a bounded slice of both sides. Partial sums are then added up per row.
+    task holds a bounded slice of both sides. Partial sums are then added up per row. A row meets
+    only prototypes that are equal in the ``by`` columns, which both sides have.
     """
-    carry = list(carry or [])
+    carry, by = list(carry or []), list(by or [])
     rb = row_blocks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     protos = prototypes.where(F.col("model_id").isin(list(kernels))).where(F.col("weight") != 0)
     counts = {r["model_id"]: r["count"] for r in protos.groupBy("model_id").count().collect()}
-    keep = id_cols + carry
+    keep = by + id_cols + carry
     base = rows.select(*keep, *[F.col(c).cast("double").alias(c) for c in features])
-    own = [*id_cols, *features]
+    own = [*by, *id_cols, *features]
     once = base.select(own).dropDuplicates()  # copies of a row share one sum
     out = None
     for m, kernel in kernels.items():
         pb = max(1, -(-counts.get(m, 0) // prototypes_per_block))
         p = (protos.where(F.col("model_id") == m)
-             .select("proto_id", "weight", *[F.col(c).cast("double").alias(f"p_{c}") for c in features])
+             .select(*by, "proto_id", "weight", *[F.col(c).cast("double").alias(f"p_{c}") for c in features])
              .withColumn("_pb", F.pmod(F.xxhash64("proto_id"), F.lit(pb)))
              .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(rb - 1)))))
         r = (once.withColumn("_rb", F.pmod(F.xxhash64(*[F.col(c) for c in id_cols]), F.lit(rb)))
              .withColumn("_pb", F.explode(F.sequence(F.lit(0), F.lit(pb - 1)))))
-        pairs = r.join(p, ["_rb", "_pb"])
+        pairs = r.join(p, [*by, "_rb", "_pb"])
         k = pair_value(kernel, [F.col(c) for c in features], [F.col(f"p_{c}") for c in features])
         partial = pairs.groupBy(*own).agg(F.sum(F.col("weight") * k).alias("score"))
         scored = (base.join(partial, own, "left")
@@ -218,12 +220,14 @@ def kernel_scores_by_fold(rows: DataFrame, weights: DataFrame, kernels: dict[int
 
     ``weights`` holds (model_id, fold, row_id, features..., weight) from fold-wise training;
     a row's fold is h('fold', row_id) mod folds. Returns (model_id, fold, row_id, y, score).
+    Above ``MAX_BROADCAST_PROTOTYPES``, rows and prototypes of a fold meet in blocks.
     """
-    from sparkfit.functions.hashing import hash_bucket
-
-    n = weights.count()
-    if n > MAX_BROADCAST_PROTOTYPES:
-        raise ValueError(f"{n} prototypes exceed the broadcast limit {MAX_BROADCAST_PROTOTYPES}")
+    staged = rows.select(F.col("row_id").cast("bigint"), F.col("y").cast("int"),
+                         *[F.col(c).cast("double") for c in features],
+                         hash_bucket("fold", F.col("row_id"), folds).cast("int").alias("fold"))
+    if weights.count() > MAX_BROADCAST_PROTOTYPES:
+        return (blockwise_kernel_scores(staged, weights.withColumnRenamed("row_id", "proto_id"), kernels, ["row_id"], ["y"], features, by=["fold"])
+                .select("model_id", "fold", "row_id", "y", "score"))
     pdf = weights.toPandas()
     sets = []
     for (m, k), part in pdf.groupby(["model_id", "fold"]):
@@ -242,7 +246,7 @@ def kernel_scores_by_fold(rows: DataFrame, weights: DataFrame, kernels: dict[int
     def score_batches(batches):
         for pdf_rows in batches:
             for k, s in sets:
-                part = pdf_rows[pdf_rows["_fold"] == k]
+                part = pdf_rows[pdf_rows["fold"] == k]
                 if len(part) == 0:
                     continue
                 X = part[features].to_numpy(np.float64)
@@ -250,7 +254,4 @@ def kernel_scores_by_fold(rows: DataFrame, weights: DataFrame, kernels: dict[int
                                     "row_id": part["row_id"].to_numpy(np.int64),
                                     "y": part["y"].to_numpy(np.int32), "score": _scores(X, s)})
 
-    staged = rows.select(F.col("row_id").cast("bigint"), F.col("y").cast("int"),
-                         *[F.col(c).cast("double") for c in features],
-                         hash_bucket("fold", F.col("row_id"), folds).cast("int").alias("_fold"))
     return staged.mapInPandas(score_batches, schema)

@@ -25,14 +25,14 @@ RAW = "raw_features"
 FEATURES = "features"
 
 
-def prepared(df: DataFrame, checked: bool = False) -> DataFrame:
-    """Usable rows as (obs_id, ten double features, label double, Crime).
+def prepared(df: DataFrame, checked: bool = False, carry: list[str] | None = None) -> DataFrame:
+    """Usable rows as (obs_id, ten double features, label double, Crime), and the columns to ``carry``.
 
     Rows that are ``checked`` already hold one usable row per id and are not deduplicated again.
     """
     u = df if checked else usable_rows(df)
     return u.select(CRIME_ID, *[as_double(u, c).alias(c) for c in CRIME_FEATURES],
-                    F.col(LABEL).cast("double").alias("label"), F.col(LABEL).cast("int").alias(LABEL))
+                    F.col(LABEL).cast("double").alias("label"), F.col(LABEL).cast("int").alias(LABEL), *(carry or []))
 
 
 def feature_stages() -> list:
@@ -116,7 +116,7 @@ def fit_pipeline(train: DataFrame, model_name: str, **params) -> PipelineModel:
 def _fit_and_save(spark, data_dir, model_name, out_dir, **params) -> PipelineModel:
     train = prepared(read_table(spark, data_dir, "crime_train"))
     model = fit_pipeline(train, model_name, **params)
-    model.write().overwrite().save(out_dir or fresh_dir(spark, model_name))
+    model.save(out_dir or fresh_dir(spark, model_name))
     return model
 
 
@@ -179,7 +179,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None
     for name in CLASSIFIERS:
         part = area_rows(scored_test(fit_pipeline(train, name), test, name), name)
         out = part if out is None else out.unionByName(part)
-    out.write.mode("overwrite").parquet(out_dir)
+    out.write.parquet(out_dir)
     train.unpersist()
     return spark.read.parquet(out_dir)
 
@@ -189,7 +189,7 @@ def score_with_saved_model(spark: SparkSession, model_path: str, test: DataFrame
     model = PipelineModel.load(model_path)
     p = vector_to_array("probability")[1]
     model.transform(test).select(CRIME_ID, p.alias("probability"), (p > 0.5).cast("int").alias("prediction"),
-                                 LABEL).write.mode("overwrite").parquet(out_path)
+                                 LABEL).write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -197,5 +197,5 @@ def score_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Fit and save the hold-out logistic pipeline, then load it from its path and score crime_test."""
     out_dir = out_dir or fresh_dir(spark, "score_saved_model")
     train, test = _train_test(spark, data_dir)
-    fit_pipeline(train, "logistic_regression").write().overwrite().save(f"{out_dir}/model")
+    fit_pipeline(train, "logistic_regression").save(f"{out_dir}/model")
     return score_with_saved_model(spark, f"{out_dir}/model", test, f"{out_dir}/scores")

@@ -8,15 +8,17 @@ only after their size is checked.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfit.functions.hashing import hash_bucket
 from sparkfit.functions.kernels import LAPLACIAN, SQUARED_DISTANCE, Kernel, kernel_by_name
 from sparkfit.operators.curves import exact_areas, residual_metrics, signed
-from sparkfit.operators.features import as_double
-from sparkfit.operators.kernel_model import KernelSVMModel
+from sparkfit.operators.kernel_model import KernelSVM, KernelSVMModel
 from sparkfit.operators.kernel_scoring import kernel_scores, kernel_scores_by_fold, model_kernel_pairs
 from sparkfit.operators.kernel_svm import SvmSettings, fit_fold_weights, fit_weights
 from sparkfit.operators.sampling import PREFIX_SIZES, nested_prefixes
@@ -24,7 +26,7 @@ from sparkfit.operators.validation import complete_kernel_rows, dedupe
 from sparkfit.plans.preparation import KERNEL_COMPLETE_SQL, label_coding, signed_label_column
 from sparkfit.schema import KERNEL_FEATURES, KERNEL_ID, KNOWN_KERNELS, LABEL
 from sparkfit.session import fresh_dir
-from sparkfit.sources.tables import read_table
+from sparkfit.sources.tables import read_table, table_path
 
 
 # ---------------------------------------------------------------- stored models
@@ -176,7 +178,7 @@ def decision_scores(spark: SparkSession, data_dir: str, model_ids: list[int] | N
 def kernel_decision_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score usable kernel_test rows with every known stored model; writes the scores table."""
     out_dir = out_dir or fresh_dir(spark, "kernel_decision_scores")
-    decision_scores(spark, data_dir).write.mode("overwrite").parquet(out_dir)
+    decision_scores(spark, data_dir).write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -259,7 +261,7 @@ def kernel_prefix_report(spark: SparkSession, data_dir: str, out_dir: str | None
     kernels = known_kernels(stored_models(spark, data_dir))
     scored = kernel_scores(largest, _prototypes(spark, data_dir), kernels, [KERNEL_ID], carry=["y", "sizes"])
     report = prefix_metrics(scored.withColumn("prefix_size", F.explode("sizes")))
-    report.write.mode("overwrite").parquet(out_dir)
+    report.write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -284,17 +286,21 @@ def _train_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     return complete_kernel_rows(train), label_coding(train, "kernel_train")
 
 
+def svm_parameters(row, own_kernels: dict[str, Callable] | None = None) -> dict[str, object]:
+    """The ``KernelSVM`` parameters of a stored model row; ``own_kernels`` says which functions stand for which names."""
+    own = (own_kernels or {}).get(row["kernel"])
+    if own is None:
+        bind_kernel(row)  # an unknown name or a missing parameter is an error here
+    given = {"sigma": row["sigma"], "degree": row["degree"], "offset": row["offset"], "T": row["T"], "l2reg": row["l2reg"], "batchSize": row["batch_size"]}
+    return {"kernel": own or row["kernel"]} | {name: float(value) for name, value in given.items() if _num(value) is not None}
+
+
 def kernel_svm_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train stored model 1's settings on kernel_train; store and return (row_id, weight)."""
     out_dir = out_dir or fresh_dir(spark, "kernel_svm_fit")
-    rows, coding = _train_rows(spark, data_dir)
-    settings = {1: known_settings(stored_models(spark, data_dir))[1]}
-    weights = fit_weights(rows, settings, signed_label_column(coding)).toPandas()
-    model = KernelSVMModel(settings[1], weights[KERNEL_ID].to_numpy(), weights[KERNEL_FEATURES].to_numpy(float),
-                           weights["weight"].to_numpy(float))
-    model._set(kernel=settings[1].kernel.name)
-    model.save(out_dir)
-    return spark.read.parquet(f"{out_dir}/prototypes").select(KERNEL_ID, "weight")
+    rows, _ = _train_rows(spark, data_dir)
+    KernelSVM(**svm_parameters(stored_models(spark, data_dir).loc[1])).fit(rows).save(out_dir)
+    return KernelSVMModel.load(out_dir).prototype_table(spark).select(KERNEL_ID, "weight")
 
 
 def kernel_svm_minibatch_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,34 +312,28 @@ def kernel_svm_minibatch_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kernel_svm_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, predict and score one kernel SVM per stored setting; unknown kernels get a status only."""
-    models = stored_models(spark, data_dir)
-    rows, coding = _train_rows(spark, data_dir)
-    settings = known_settings(models)
-    weights = fit_weights(rows, settings, signed_label_column(coding))
-    weights = weights.cache()
-    test = usable_test_rows(spark, data_dir)
-    test_coding = label_coding(read_table(spark, data_dir, "kernel_test"), "kernel_test")
-    protos = weights.select("model_id", F.col(KERNEL_ID).alias("proto_id"), "weight", *KERNEL_FEATURES)
-    scored = kernel_scores(test.withColumn("y", signed_label_column(test_coding)), protos,
-                           {m: s.kernel for m, s in settings.items()}, [KERNEL_ID], carry=["y"])
-    metrics = residual_metrics(scored, ["model_id"])
-    n_protos = weights.groupBy("model_id").agg(F.count(F.lit(1)).alias("n_prototypes"))
-    status = read_table(spark, data_dir, "svm_models").select(
-        "model_id", F.when(F.col("kernel").isin(*KNOWN_KERNELS), "ok").otherwise("unknown_kernel").alias("status"))
-    out = (status.join(metrics, "model_id", "left").join(n_protos, "model_id", "left")
-           .select("model_id", "status",
-                   *[F.when(F.col("status") == "ok", F.col(c)).alias(c)
-                     for c in ("rows", "mean_residual", "mean_squared_error", "zero_one_loss")],
-                   F.when(F.col("status") == "ok", F.coalesce(F.col("n_prototypes"), F.lit(0)))
-                   .cast("bigint").alias("n_prototypes")))
-    return out.withColumn("rows", F.when(F.col("status") == "ok", F.coalesce(F.col("rows"), F.lit(0))))
-
+    stored = stored_models(spark, data_dir)
+    known = [int(m) for m, row in stored.iterrows() if row["kernel"] in KNOWN_KERNELS]
+    rows, _ = _train_rows(spark, data_dir)
+    svm = KernelSVM()
+    points = [{svm.getParam(name): value for name, value in svm_parameters(stored.loc[m]).items()} for m in known]
+    models = {known[i]: model for i, model in svm.fitMultiple(rows, points)} if known else {}
+    state = spark.createDataFrame([(int(m), "ok" if m in models else "unknown_kernel", models[m].n_prototypes if m in models else None)
+                                   for m in stored.index], "model_id int, status string, n_prototypes long")
 
-def kernel_cv_fold_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation ROC area of every known stored setting in each of five folds, with both sides' row counts."""
-    rows, coding = _train_rows(spark, data_dir)
-    settings = known_settings(stored_models(spark, data_dir))
-    y = signed_label_column(coding)
+    test_coding = label_coding(read_table(spark, data_dir, "kernel_test"), "kernel_test")
+    test = usable_test_rows(spark, data_dir).withColumn("y", signed_label_column(test_coding))
+    scored = test.select("y", *[model.score().alias(f"score_{m}") for m, model in models.items()])
+    each = F.array(*[F.struct(F.lit(m).alias("model_id"), F.col(f"score_{m}").alias("score")) for m in models]) if models else \
+        F.array().cast("array<struct<model_id: int, score: double>>")
+    metrics = residual_metrics(scored.select("y", F.inline(each)), ["model_id"])
+    return (state.join(metrics, "model_id", "left")
+            .select("model_id", "status", F.when(F.col("status") == "ok", F.coalesce("rows", F.lit(0))).alias("rows"),
+                    "mean_residual", "mean_squared_error", "zero_one_loss", "n_prototypes"))
+
+
+def fold_areas(rows: DataFrame, settings: dict[int, SvmSettings], y: Column) -> DataFrame:
+    """Validation ROC area of every setting in each of five folds of complete ``rows``, with both sides' row counts."""
     weights = fit_fold_weights(rows, settings, y).cache()
     labelled = rows.select(KERNEL_ID, *KERNEL_FEATURES, y.alias("y"))
     # Score each fold's rows with the models trained without that fold.
@@ -346,11 +346,61 @@ def kernel_cv_fold_areas(spark: SparkSession, data_dir: str) -> DataFrame:
                     "validation_rows", F.col("areaUnderROC").alias("roc_area")))
 
 
-def cross_validate_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean five-fold validation ROC area of every known stored setting; the best one flagged."""
+def mean_areas(areas: DataFrame) -> DataFrame:
+    """``(model_id, avg_roc, best)`` from fold areas: the highest mean is best, on ties that of the lowest model_id."""
     in_order = F.array_sort(F.collect_list(F.struct("fold", "roc_area")))  # equal areas then have equal means
     mean = F.aggregate(in_order, F.lit(0.0), lambda total, x: total + x["roc_area"]) / F.count("*")
-    avg = kernel_cv_fold_areas(spark, data_dir).groupBy("model_id").agg(mean.alias("avg_roc"))
+    avg = areas.groupBy("model_id").agg(mean.alias("avg_roc"))
     best = avg.orderBy(F.desc("avg_roc"), "model_id").limit(1).select("model_id", F.lit(True).alias("best"))
     return (avg.join(best, "model_id", "left")
             .select(F.col("model_id").cast("int"), "avg_roc", F.coalesce(F.col("best"), F.lit(False)).alias("best")))
+
+
+def kernel_cv_fold_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation ROC area of every known stored setting in each of five folds, with both sides' row counts."""
+    rows, coding = _train_rows(spark, data_dir)
+    return fold_areas(rows, known_settings(stored_models(spark, data_dir)), signed_label_column(coding))
+
+
+def cross_validate_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean five-fold validation ROC area of every known stored setting; the best one flagged."""
+    return mean_areas(kernel_cv_fold_areas(spark, data_dir))
+
+
+def tuned_kernel_workflow(spark: SparkSession, train_path: str, test_path: str, models_path: str, out_dir: str,
+                          own_kernels: dict[str, Callable] | None = None) -> DataFrame:
+    """Choose among stored settings by cross-validation, refit the winner on all complete rows, save it and report.
+
+    ``models_path`` holds one row per setting. ``own_kernels`` maps kernel names found there to functions
+    (X, W) that return the kernel matrix, in place of a known kernel or for a name that is not known; other settings
+    with unknown names are passed over. The winner is saved as a pipeline under ``out_dir/model``, and what that
+    pipeline scores after it is loaded again gives the metrics of the test table, written to ``out_dir/metrics``.
+    Test labels play no part in the choice.
+    """
+    own_kernels = own_kernels or {}
+    train, test = spark.read.parquet(train_path), spark.read.parquet(test_path)
+    stored = spark.read.parquet(models_path).toPandas().set_index("model_id", drop=False)
+    svms = {int(m): KernelSVM(**svm_parameters(row, own_kernels)) for m, row in stored.iterrows()
+            if row["kernel"] in own_kernels or row["kernel"] in KNOWN_KERNELS}
+    if not svms:
+        raise ValueError("no stored setting has a known kernel")
+    rows = complete_kernel_rows(train)
+    areas = fold_areas(rows, {m: svm.settings() for m, svm in svms.items()}, signed_label_column(label_coding(train, "training table")))
+    winner = mean_areas(areas).where("best").first()["model_id"]
+    Pipeline(stages=[svms[winner]]).fit(rows).save(f"{out_dir}/model")
+
+    usable = complete_kernel_rows(test).withColumn("y", signed_label_column(label_coding(test, "test table")))
+    scored = PipelineModel.load(f"{out_dir}/model").transform(usable).select("score", "y", (F.col("y") > 0).cast("int").alias("label"))
+    both = exact_areas(scored, []).join(F.broadcast(residual_metrics(scored, [])))
+    metrics = both.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("metric"), F.col(name).alias("value"))
+        for name in ("areaUnderROC", "areaUnderPR", "mean_squared_error", "zero_one_loss")])).alias("m")).select("m.*")
+    metrics.select(F.lit(winner).cast("int").alias("model_id"), F.lit(stored.loc[winner, "kernel"]).alias("kernel"), "metric", "value") \
+        .write.parquet(f"{out_dir}/metrics")
+    return spark.read.parquet(f"{out_dir}/metrics")
+
+
+def tuned_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best stored setting by cross-validation on kernel_train, with its metrics on kernel_test."""
+    return tuned_kernel_workflow(spark, table_path(data_dir, "kernel_train"), table_path(data_dir, "kernel_test"),
+                                 table_path(data_dir, "svm_models"), fresh_dir(spark, "tuned_kernel_svm"))

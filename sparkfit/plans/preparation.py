@@ -48,11 +48,11 @@ def validate_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir:
     paths = {"quarantine": f"{out_dir}/quarantine"}
     bad = None
     for name, df in tables.items():
-        usable_rows(df).write.mode("overwrite").parquet(f"{out_dir}/usable/{name}")
+        usable_rows(df).write.parquet(f"{out_dir}/usable/{name}")
         paths[name] = f"{out_dir}/usable/{name}"
         q = quarantine_rows(df, name)
         bad = q if bad is None else bad.unionByName(q)
-    bad.write.mode("overwrite").parquet(paths["quarantine"])
+    bad.write.parquet(paths["quarantine"])
     return paths
 
 
@@ -89,7 +89,7 @@ WHERE NOT coalesce({USABLE_CRIME_SQL}, FALSE)
 def dedupe_crime_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """crime_train with repeated exports removed: one row per obs_id, all columns unchanged."""
     out_dir = out_dir or fresh_dir(spark, "dedupe_crime_rows")
-    dedupe(read_table(spark, data_dir, "crime_train"), CRIME_ID).write.mode("overwrite").parquet(out_dir)
+    dedupe(read_table(spark, data_dir, "crime_train"), CRIME_ID).write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

@@ -2,8 +2,7 @@
 and keep running evaluation counts of stored model scores.
 
 Every query keeps its progress in a checkpoint folder under its output folder, so a restart
-resumes after the last committed micro-batch. Sinks are exactly-once: the Parquet file sink
-records committed batches in its own log, and ``foreachBatch`` writes overwrite a folder named
+resumes after the last committed micro-batch. ``foreachBatch`` writes overwrite a folder named
 after the batch id, so a replayed batch replaces its own output instead of adding to it.
 """
 
@@ -62,14 +61,19 @@ def score_kernel_stream(spark: SparkSession, source: tuple[str, str], prototypes
                         model_id: int, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Score complete rows of a kernel-table stream with one stored model into ``out_dir/scores``.
 
-    Runs until the files present have been processed and returns the scores table.
+    Each batch is scored on its own, so the model may have any number of prototypes. Runs until the
+    files present have been processed and returns the scores table.
     """
     rows = _stream(spark, source, max_files_per_trigger)
     usable = rows.where(~any_missing(rows, [c for c in rows.columns if c not in (KERNEL_ID, LABEL)]))
-    scored = kernel_scores(usable, prototypes, {model_id: kernel}, [KERNEL_ID], carry=[LABEL])
-    out = scored.select(KERNEL_ID, "score", (F.col("score") > 0).cast("int").alias("prediction"), LABEL)
-    _run(out.writeStream.format("parquet").option("path", f"{out_dir}/scores"), f"{out_dir}/_checkpoint")
-    return spark.read.parquet(f"{out_dir}/scores")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        scored = kernel_scores(batch, prototypes, {model_id: kernel}, [KERNEL_ID], carry=[LABEL])
+        scored.select(KERNEL_ID, "score", (F.col("score") > 0).cast("int").alias("prediction"), LABEL) \
+            .write.mode("overwrite").parquet(f"{out_dir}/scores/batch={batch_id}")
+
+    _run(usable.writeStream.foreachBatch(write_batch), f"{out_dir}/_checkpoint")
+    return spark.read.parquet(f"{out_dir}/scores").drop("batch")
 
 
 def stream_score_kernel_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

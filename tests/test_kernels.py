@@ -3,8 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 
-from sparkfit.functions.kernels import Kernel, kernel_by_name
+from sparkfit.functions.kernels import Kernel, kernel_by_name, laplacian_block
+from sparkfit.operators.kernel_model import KernelSVM, KernelSVMModel
 from sparkfit.operators.kernel_scoring import blockwise_kernel_scores, kernel_scores
 from sparkfit.operators.kernel_svm import SvmSettings, pegasos_updates
 from sparkfit.plans import kernels as K
@@ -143,19 +146,91 @@ def test_results_do_not_depend_on_the_number_of_prototypes(spark, monkeypatch):
             assert len(few) == len(many) and np.allclose(few, many, rtol=1e-10)
 
 
-def test_fitted_kernel_models_keep_their_own_parameters(spark):
-    from sparkfit.operators.kernel_model import KernelSVM, KernelSVMModel
+def made_up_rows(spark, n=60):
+    """Rows made up for the tests: two features, of which the first tells the label most of the time."""
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame(rng.normal(size=(n, 2)), columns=["a", "b"])
+    return spark.createDataFrame(rows.assign(row_id=range(n), Crime=(rows["a"] + 0.3 * rows["b"] > 0).astype(int)))
 
-    rows = spark.createDataFrame([(i, float(i % 2), float(i), i % 2) for i in range(20)], "row_id long, a double, b double, Crime int")
+
+def test_fitted_kernel_models_keep_their_own_parameters(spark, tmp_path):
+    rows = made_up_rows(spark)
     svm = KernelSVM(T=10, featuresCols=["a", "b"])
     models = dict(svm.fitMultiple(rows, [{svm.sigma: 0.5}, {svm.sigma: 3.0}]))
     assert [models[i].getOrDefault("sigma") for i in (0, 1)] == [0.5, 3.0]
+    models[0].save(f"{tmp_path}/model")
+    loaded = KernelSVMModel.load(f"{tmp_path}/model")
+    assert [loaded.getOrDefault(name) for name in ("kernel", "sigma", "T", "featuresCols")] == ["RBF", 0.5, 10, ["a", "b"]]
     scored = models[0].transform(rows.withColumn("note", nested_column()))
-    assert scored.count() == 20 and {"note", "score", "prediction"} <= set(scored.columns)
+    assert scored.count() == 60 and {"note", "score", "prediction"} <= set(scored.columns)
     with pytest.raises(RuntimeError):
         KernelSVMModel().transform(rows)
 
 
+def test_pipelines_keep_kernel_models_and_a_callers_own_kernel(spark, tmp_path):
+    width = 0.5
+    own = lambda x, w: np.exp(-np.abs(x[:, None, :] - w[None, :, :]).sum(axis=2) / width)
+    rows = made_up_rows(spark)
+    for name, kernel in (("named", "polynomial"), ("own", own)):
+        pipeline = Pipeline(stages=[SQLTransformer(statement="SELECT *, 2 * a AS c FROM __THIS__"),
+                                    KernelSVM(kernel=kernel, T=20, featuresCols=["b", "c"])])
+        pipeline.save(f"{tmp_path}/{name}-unfitted")
+        model = pipeline.fit(rows)
+        model.save(f"{tmp_path}/{name}")
+        want = model.transform(rows).orderBy("row_id").toPandas()["score"]
+        again = Pipeline.load(f"{tmp_path}/{name}-unfitted").fit(rows)
+        for other in (PipelineModel.load(f"{tmp_path}/{name}"), again):
+            assert other.transform(rows).orderBy("row_id").toPandas()["score"].equals(want)
+        assert want.abs().max() > 0
+
+
+def test_fold_scores_do_not_depend_on_the_number_of_prototypes(spark, monkeypatch):
+    import sparkfit.operators.kernel_scoring as scoring
+
+    found = []
+    for limit in (200_000, 5):
+        monkeypatch.setattr(scoring, "MAX_BROADCAST_PROTOTYPES", limit)
+        found.append(K.kernel_cv_fold_areas(spark, f"{data_root()}/sf0.001").orderBy("model_id", "fold").toPandas())
+    assert len(found[0]) and found[0].drop(columns="roc_area").equals(found[1].drop(columns="roc_area"))
+    assert np.allclose(found[0]["roc_area"], found[1]["roc_area"], atol=1e-9)
+
+
+def test_kernel_estimator_reports_every_stored_setting(spark):
+    data_dir = f"{data_root()}/sf0.001"
+    got = K.kernel_svm_estimator(spark, data_dir).toPandas().set_index("model_id").sort_index()
+    models = K.stored_models(spark, data_dir)
+    assert list(got.index) == sorted(models.index)
+    known = got[models["kernel"].sort_index().isin(["linear", "RBF", "polynomial"])]
+    assert (known["status"] == "ok").all() and (got.drop(known.index)["status"] == "unknown_kernel").all()
+    assert got.drop(known.index)["rows"].isna().all()
+    weights = K.kernel_svm_minibatch_fit(spark, data_dir).toPandas()
+    assert known["n_prototypes"].astype(int).to_dict() == weights.groupby("model_id").size().to_dict()
+
+
+def test_tuned_kernel_svm(spark, tmp_path):
+    data_dir = f"{data_root()}/sf0.001"
+    paths = [f"{data_dir}/{name}.parquet" for name in ("kernel_train", "kernel_test", "svm_models")]
+    got = K.tuned_kernel_workflow(spark, *paths, f"{tmp_path}/tuned").toPandas().set_index("metric")
+    best = K.cross_validate_kernel_svm(spark, data_dir).where("best").first()["model_id"]
+    assert set(got["model_id"]) == {best} and set(got["kernel"]) == {K.stored_models(spark, data_dir).loc[best, "kernel"]}
+
+    weights = K.kernel_svm_minibatch_fit(spark, data_dir).where(f"model_id = {best}").toPandas().set_index("row_id")["weight"]
+    train = spark.read.parquet(paths[0]).toPandas().drop_duplicates("row_id").set_index("row_id").loc[weights.index, K.KERNEL_FEATURES]
+    test = K.usable_test_rows(spark, data_dir).toPandas()
+    score = K.known_kernels(K.stored_models(spark, data_dir))[best].block(test[K.KERNEL_FEATURES].to_numpy(), train.to_numpy()) @ weights.to_numpy()
+    y = 2 * test["Crime"].to_numpy() - 1
+    gap = score[y == 1][:, None] - score[y == -1]
+    assert got["value"]["areaUnderROC"] == pytest.approx(((gap > 0) + 0.5 * (gap == 0)).mean(), abs=1e-6)
+    assert got["value"]["mean_squared_error"] == pytest.approx(((score - y) ** 2).mean())
+    assert got["value"]["zero_one_loss"] == pytest.approx((y * score <= 0).mean())
+
+    # A function can stand for a name that is not known otherwise, and replace those that are.
+    own = {name: laplacian_block for name in K.stored_models(spark, data_dir)["kernel"].unique()}
+    K.tuned_kernel_workflow(spark, *paths, f"{tmp_path}/own", own)
+    model = PipelineModel.load(f"{tmp_path}/own/model").stages[0]
+    assert model.bound_kernel().block_fn is laplacian_block
+
+
 def nested_column():
     from pyspark.sql import functions as F
     return F.struct(F.lit(1).alias("x"))
