@@ -51,12 +51,9 @@ def curve_points(rows: DataFrame, keys: list[str], score: str = "score", label:
     counts = (rows.groupBy(*keys, F.col(score).alias("threshold"))
               .agg(F.sum(F.col(label) * weight).cast("bigint").alias("pos"),
                    F.sum((1 - F.col(label)) * weight).cast("bigint").alias("neg")))
-    cum = running_totals(counts, [F.col("threshold").desc()],
-                         {"tp": F.col("pos"), "fp": F.col("neg"), "rank": F.lit(1).cast("bigint")},
-                         keys=keys, prefix="")
-    totals = cum.groupBy(*keys).agg(F.max("tp").alias("P"), F.max("fp").alias("N"), F.max("rank").alias("D"))
-    # One row per key: keys are few by contract of this function (models, folds, grid points).
-    return cum.join(F.broadcast(totals), keys, "inner")
+    totals = running_totals(counts, "threshold", {"tp": F.col("pos"), "fp": F.col("neg"), "rank": F.lit(1).cast("bigint")},
+                            keys=keys, descending=True, prefix="")
+    return totals.withColumnsRenamed({"all_tp": "P", "all_fp": "N", "all_rank": "D"})
 
 
 def _roc_piece(tp: Column, pos: Column, neg: Column) -> Column:

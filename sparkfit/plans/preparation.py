@@ -15,8 +15,8 @@ from sparkfit.functions.hashing import portable_hash
 from sparkfit.operators.curves import signed
 from sparkfit.operators.features import (as_double, complement_stddev, feature_array, feature_stddev,
                                          fitted_stddev, scaled_array, with_fold)
-from sparkfit.operators.running import with_positions
-from sparkfit.operators.sampling import PREFIX_SIZES, draw_table, join_draws, nested_prefixes
+from sparkfit.operators.running import rows_at
+from sparkfit.operators.sampling import PREFIX_SIZES, draw_table, nested_prefixes
 from sparkfit.operators.validation import (any_missing, complete_kernel_rows, dedupe, quarantine_rows,
                                            usable_rows)
 from sparkfit.schema import CRIME_FEATURES, CRIME_ID, KERNEL_FEATURES, KERNEL_ID, LABEL, NUM_FOLDS
@@ -177,17 +177,10 @@ SELECT s.prefix_size::INTEGER AS prefix_size, r.row_id, r.Crime FROM s JOIN r ON
 SAMPLE_DRAWS = 1000
 
 
-def training_positions(kernel_train: DataFrame) -> DataFrame:
-    """Complete kernel_train rows, copies kept, numbered 0..n-1 in row_id order."""
-    return with_positions(complete_kernel_rows(kernel_train), [F.col(KERNEL_ID).asc()])
-
-
 def sample_with_replacement(spark: SparkSession, data_dir: str, draws: int = SAMPLE_DRAWS) -> DataFrame:
-    """Draws d = 1..D of training rows: position h('draw', d) mod n, with the row_id and label there."""
-    positioned = training_positions(read_table(spark, data_dir, "kernel_train"))
-    n = positioned.count()
-    picked = join_draws(draw_table(spark, draws, n), positioned.select("position", KERNEL_ID, LABEL), draws)
-    return picked.select("draw", "position", KERNEL_ID, LABEL)
+    """Draws d = 1..D of complete training rows, copies kept: position h('draw', d) mod n, with the row_id and label there."""
+    rows = complete_kernel_rows(read_table(spark, data_dir, "kernel_train")).select(KERNEL_ID, LABEL)
+    return rows_at(rows, KERNEL_ID, draw_table(spark, draws, rows.count())).select("draw", "position", KERNEL_ID, LABEL)
 
 
 SAMPLE_WITH_REPLACEMENT_SQL = f"""
@@ -365,15 +358,16 @@ SELECT u.part, u.obs_id, [{_SCALED_SQL}] AS scaled FROM u, s
 # ---------------------------------------------------------------- label coding
 
 def label_coding(df: DataFrame, table_name: str) -> str:
-    """'01' or 'signed' from the table's distinct labels; any other value or a null fails."""
-    values = {r[0] for r in df.select(LABEL).distinct().collect()}
-    if None in values:
+    """'01' or 'signed' from the table's labels; any other value or a null fails."""
+    label = F.col(LABEL)
+    found = df.agg(F.every(label.isin(0, 1) & label.isNotNull()).alias("01"), F.every(label.isin(-1, 1) & label.isNotNull()).alias("signed"),
+                   F.count_if(label.isNull()).alias("nulls"), F.min(label).alias("least"), F.max(label).alias("most")).first()
+    if found["nulls"]:
         raise ValueError(f"{table_name}: null label")
-    if values <= {0, 1}:
-        return "01"
-    if values <= {-1, 1}:
-        return "signed"
-    raise ValueError(f"{table_name}: labels {sorted(values)} are neither 0/1 nor -1/+1")
+    for coding in ("01", "signed"):
+        if found[coding] is not False:  # an empty table fits either
+            return coding
+    raise ValueError(f"{table_name}: labels from {found['least']} to {found['most']} are neither 0/1 nor -1/+1")
 
 
 def signed_label_column(coding: str):
