@@ -28,8 +28,10 @@ def stable_checkpoint(df: DataFrame) -> DataFrame:
 
 def order_bin(value: Column, detail: int) -> Column:
     """A whole number that never falls as ``value`` rises: even steps close to 0, even ratios beyond. NaN is the largest."""
-    size = F.least(F.log1p(F.abs(value.cast("double")) * 2 ** 20) * detail, F.lit(1e12))
-    return F.when(F.isnan(value.cast("double")), F.lit(1 << 60)).otherwise(F.floor(F.signum(value.cast("double")) * size))
+    value = value.cast("double")
+    size = F.least(F.log1p(F.abs(value) * 2 ** 20) * detail, F.lit(1e12))
+    found = F.when(F.isnan(value), F.lit(1 << 60)).otherwise(F.floor(F.signum(value) * size))
+    return F.coalesce(found, F.lit(0))  # never null, so joins on it add no filter and both sides share one shuffle
 
 
 def _before_each_bin(binned: DataFrame, keys: list[str], values: dict[str, Column], descending: bool = False) -> DataFrame:
