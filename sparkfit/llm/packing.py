@@ -100,10 +100,14 @@ def _plan(histogram: dict[int, int], capacity: int, favour: float) -> Plan:
     return Plan(*columns, count)
 
 
+#: The vocabulary's one special token, whose id follows those of the ranks. A text that spells it out gets that id.
+END_OF_TEXT = "<|endoftext|>"
+
+
 def _encoding(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def token_pieces(docs: DataFrame, ranks_path: str, end_id: int, capacity: int, id_col: str, text_col: str) -> DataFrame:
@@ -114,7 +118,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, end_id: int, capacity: int, i
         for batch in batches:
             rows = []
             for key, text in zip(batch["id"], batch["text"]):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
                 first = (len(ids) - 1) % capacity + 1
                 for piece, stop in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, stop - capacity)

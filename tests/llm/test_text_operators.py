@@ -69,17 +69,30 @@ def test_license_notices(spark):
     assert texts[0][got[0]["start"]:got[0]["stop"]] == "Released under the MIT License"
 
 
-def test_license_notices_may_lack_any_fifth_of_the_words():
-    templates = {name: re.findall(r"[^\W_]+", text.lower()) for name, text in licenses.TEMPLATES.items()}
+def test_license_notices_may_lack_words_that_do_not_decide():
+    templates = {name: licenses.template(text) for name, text in licenses.TEMPLATES.items()}
     texts = {"Licensed under the MIT License": ("MIT", 4 / 5), "This program is licensed under the GNU General Public License, version 3": ("GPL-3.0", 11 / 12)}
     for text, want in texts.items():
         assert [(name, share) for name, _, _, share in licenses.find_notices(f"Intro. {text}. More.", templates)] == [want]
-    for name, words in templates.items():
-        spare = len(words) // 5
-        for at in range(len(words)):
-            gone = {(at + i) % len(words) for i in range(spare)}
+    for name, (words, deciding) in templates.items():
+        free = [i for i in range(len(words)) if i not in deciding]
+        for at in range(len(free)):
+            gone = {free[(at + i) % len(free)] for i in range(min(len(free), len(words) // 5))}
             notice = " ".join("other" if i in gone else w for i, w in enumerate(words))
-            assert licenses.find_notices(notice, {name: words}), (name, notice)
+            assert licenses.find_notices(notice, {name: templates[name]}), (name, notice)
+        for at in deciding:
+            assert not licenses.find_notices(" ".join("other" if i == at else w for i, w in enumerate(words)), {name: templates[name]})
+
+
+@pytest.mark.parametrize("text,license", [
+    ("Released under the BSD License", "BSD-name"), ("Released under the Apache License", None), ("Released under the same License", None),
+    ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3", "LGPL-3.0"),
+    ("Licensed under the Apache License, Version 1.0", None), ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+    ("Licensed under CC BY-ND 4.0", "CC-BY-ND-4.0"), ("Licensed under CC BY-NC-SA 4.0", None), ("Licensed under CC BY 4.0", "CC-BY-4.0")])
+def test_similar_licenses_are_told_apart(text, license):
+    templates = {name: licenses.template(notice) for name, notice in licenses.TEMPLATES.items()}
+    assert [found[0] for found in licenses.find_notices(f"Some words. {text}, and more.", templates)] == ([license] if license else [])
 
 
 def test_toxic_words_are_learned_and_disguises_undone(spark):
@@ -128,6 +141,21 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert packing.pack_documents(table(spark, []), tokenizer("byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_packed_ids_are_those_of_the_tokenizer(spark):
+    import zlib
+
+    import numpy as np
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    texts = ODD_TEXTS + ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x<|endoftext|", "I'll  we'VE\r\n\t 12345 é\u0301", "\u00a0\u2003 x"]
+    texts = [text for text in texts if len(text or "") < 1_000]
+    got = {r["doc_id"]: r for r in packing.pack_documents(table(spark, texts), tokenizer("byte_bpe_50k.tiktoken")).collect()}
+    for i, text in enumerate(texts):
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        assert (got[i]["length"], got[i]["ids_crc32"]) == (len(ids), zlib.crc32(ids.tobytes())), text
+
+
 def luhn(digits):
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(map(int, reversed(digits)))) % 10 == 0
 
