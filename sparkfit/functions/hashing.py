@@ -20,8 +20,3 @@ def hash_bucket(salt: str, value: Column | str, buckets: int | Column) -> Column
     """portable_hash(salt, value) mod buckets."""
     buckets = F.lit(buckets) if isinstance(buckets, int) else buckets
     return F.pmod(portable_hash(salt, value), buckets)
-
-
-def duckdb_hash(salt: str, expr: str) -> str:
-    """The same hash as a DuckDB SQL expression, for reference queries."""
-    return f"('0x' || substr(md5('{salt}:' || CAST({expr} AS VARCHAR)), 1, 8))::BIGINT"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from sparkfit.schema import CRIME_FEATURES, CRIME_ID, KERNEL_FEATURES, KERNEL_ID, LABEL
+from sparkfit.schema import CRIME_FEATURES, CRIME_ID, KERNEL_FEATURES, LABEL
 
 
 def _is_missing(df: DataFrame, name: str) -> Column:
@@ -79,8 +79,3 @@ def quarantine_rows(df: DataFrame, table_name: str, features: list[str] = CRIME_
 def complete_kernel_rows(df: DataFrame, features: list[str] = KERNEL_FEATURES) -> DataFrame:
     """Kernel-table rows with no null or NaN feature (copies kept)."""
     return df.where(~any_missing(df, features))
-
-
-def distinct_kernel_rows(df: DataFrame, features: list[str] = KERNEL_FEATURES) -> DataFrame:
-    """Complete kernel-table rows, one per row_id."""
-    return dedupe(complete_kernel_rows(df, features), KERNEL_ID)
