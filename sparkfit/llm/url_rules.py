@@ -28,28 +28,29 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url_col: str = "url", otherw
     where the path starts with the entry's; the longest entry wins (then the longer host). ``rule`` is
     the entry's host and path, null where none fits, and the verdict is then ``otherwise``.
 
-    Each distinct URL is cut to the lengths that occur in the list. A Bloom filter of fixed size drops
-    nearly all cuts that are not listed; the few left meet the list in an equi-join, so the list may
-    be of any size and is never broadcast unless Spark finds it small.
+    Each distinct URL meets the listed hosts among its own host and that host's parents, and its path is
+    cut to the lengths listed for them. Bloom filters of fixed size drop nearly all hosts and cuts that are
+    not listed; the few left meet the list in equi-joins, so the list may be of any size and is never
+    broadcast unless Spark finds it small.
 
     Null URLs and those without ``://`` have an empty host and path and fit no entry. Repeated rows get
     equal results; entries with a null part are ignored, and of repeated entries the smallest verdict
     holds. Columns of ``pages`` named like an added one are replaced.
     """
     listed = listed.dropna(subset=["host", "path", "verdict"]).groupBy("host", "path").agg(F.min("verdict").alias("verdict"))
-    cuts = listed.select(F.length("host").alias("h"), F.length("path").alias("p")).distinct().collect()
     judged = pages.withColumn("host", canonical_host(url_col)).withColumn("path", canonical_path(url_col)).drop("rule", "verdict")
-    if not cuts:
+    hosts = listed.groupBy(F.col("host").alias("rule_host")).agg(F.collect_set(F.length("path")).alias("lengths"))
+    labels = hosts.agg(F.max(F.size(F.split("rule_host", r"\.")))).first()[0]
+    if labels is None:
         return judged.withColumn("rule", F.lit(None).cast("string")).withColumn("verdict", F.lit(otherwise))
 
-    def cut(h: int, p: int) -> F.Column:
-        host, path = F.expr(f"right(host, {h})"), F.substring("path", 1, p)
-        edge = (F.length("host") == h) | (F.expr(f"left(right(host, {h + 1}), 1)") == ".")
-        fits = (F.length("host") >= h) & (F.length("path") >= p) & edge & (F.length("host") > 0)
-        return F.when(fits, F.struct(host.alias("rule_host"), path.alias("rule_path")))
-
     whole = judged.select("host", "path").where("host != ''").distinct()
-    tries = whole.select("host", "path", F.explode(F.array_compact(F.array(*(cut(h, p) for h, p in cuts)))).alias("_cut")).select("host", "path", "_cut.*")
+    own_labels = F.length("host") - F.length(F.replace("host", F.lit("."))) + 1
+    parents = F.transform(F.sequence(F.lit(1), F.least(own_labels, F.lit(labels))), lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
+    placed = maybe_listed(whole.withColumn("rule_host", F.explode(parents)), F.col("rule_host"), build_bloom(hosts, "rule_host"))
+    fitting = F.filter("lengths", lambda n: n <= F.length("path"))
+    tries = (placed.join(hosts, "rule_host").withColumn("_length", F.explode(fitting))
+             .select("host", "path", "rule_host", F.substring("path", F.lit(1), F.col("_length")).alias("rule_path")))
     mark = lambda host, path: F.xxhash64(F.length(host), host, path)
     bloom = build_bloom(listed.select(mark("host", "path").alias("mark")), "mark")
     hits = maybe_listed(tries, mark("rule_host", "rule_path"), bloom)

@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -35,6 +36,28 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages, entries.limit(0)).where("rule is not null or verdict != 'allow'").count() == 0
 
 
+def test_url_rules_equal_brute_force(spark):
+    rng = random.Random(5)
+    names = ["a", "b", "a.b", "b.a", "a.b.a", "b.b", "", "b."]
+    paths = ["/" + "".join(rng.choices("xy/", k=n)) for n in range(7) for _ in range(4)] + [""]
+    listed = {(rng.choice(names[:6]), rng.choice(paths)): rng.choice(["allow", "block"]) for _ in range(40)}
+    pages = [(f"s://{host}{path}", host, path) for host in [*names, "c.a.b", "xa.b", "." * 3_000 + "a"] for path in paths]
+    got = url_rules.judge_urls(spark.createDataFrame(pages, "url string, h string, p string"),
+                               spark.createDataFrame([(*k, v) for k, v in listed.items()], "host string, path string, verdict string"))
+    for row in got.collect():
+        fits = [(len(h) + len(p), len(h), h + p, v) for (h, p), v in listed.items()
+                if (row["h"] == h or row["h"].endswith("." + h)) and row["p"].startswith(p)]
+        assert (row["rule"], row["verdict"]) == (max(fits)[2:] if fits else (None, "allow")), row["url"][-50:]
+
+
+def test_lists_with_many_lengths_are_planned_once(spark):
+    listed = spark.range(3_000).selectExpr("concat(repeat('h', int(id % 60) + 1), '.net') host", "concat('/', repeat('p', int(id))) path", "'block' verdict")
+    pages = spark.createDataFrame([("http://www.hhh.net/ppppp",), ("http://hhh.com/ppppp",)], "url string")
+    judged = url_rules.judge_urls(pages, listed)
+    assert {r["url"]: r["rule"] for r in judged.collect()} == {"http://www.hhh.net/ppppp": "hhh.net/pp", "http://hhh.com/ppppp": None}
+    assert len(judged._jdf.queryExecution().analyzed().toString()) < 100_000
+
+
 def test_pieces_equal_the_library(spark):
     lib = sentencepiece.SentencePieceProcessor(model_file=tokenizer("piece_bpe_32k.model"))
     got = piece_encoding.encode_texts(table(spark, ODD_TEXTS), tokenizer("piece_bpe_32k.model")).orderBy("doc_id").collect()
@@ -53,6 +76,48 @@ def test_languages_use_all_evidence(spark):
     assert page.select(F.trim(language.visible_text("html")), language.declared_language("html"), language.address_language("url")).first()[:] == ("A b", "fr", "es")
 
 
+def test_declared_codes_are_compared_whole(spark):
+    learned = [("the cat and the dog", "en"), ("kissa ja koira ovat talossa", "fi"), ("ang pusa at ang aso ay nasa bahay", "tl")]
+    model = language.learn_text_model(spark.createDataFrame(learned, "text string, lang string"))
+    rows = spark.createDataFrame([("xq", tag) for tag in ("fil", "fi-FI", "FI", "Finnish", None)], "text string, said string")
+    found = {r["said"]: (r["language"], r["probability"]) for r in language.identify_languages(rows, model, F.col("text"), F.col("said")).collect()}
+    assert found["fi-FI"][0] == found["FI"][0] == "fi" and found["fil"] == found["Finnish"] == found[None]
+
+
+def test_country_endings_name_a_language_only_where_one_prevails(spark):
+    want = {"http://a.ca/": None, "http://a.be": None, "http://a.jp/x": "ja", "http://a.CZ:80/": "cs", "http://a.org/": None, "http://a.jp/en/": "en", None: None, "": None}
+    pages = spark.createDataFrame([(u,) for u in want], "url string")
+    assert {r[0]: r[1] for r in pages.select("url", language.address_language("url")).collect()} == want
+
+
+def test_a_page_is_no_evidence_for_itself(spark):
+    learned = [("the cat and the dog went to the house with", "en"), ("der hund und die katze gehen in das haus mit", "de")]
+    model = language.learn_text_model(spark.createDataFrame(learned, "text string, lang string"))
+    texts = [("der hund und", "a.x.org"), ("the dog", "b.x.org"), ("the house", "b.x.org"), ("die katze", "b.x.org"), ("das haus", None)]
+    rows = spark.createDataFrame(texts, "text string, host string")
+    first = {r["text"]: model.languages.index(r["language"]) for r in language.identify_languages(rows, model, F.col("text")).collect()}
+    count = lambda kept: np.bincount([first[t] for t, h in texts if kept(h or "")], minlength=3)
+    for row in language.identify_languages(rows, model, F.col("text"), host=F.col("host")).collect():
+        share = np.full(3, 1 / 3)
+        for n, belief in ((count(lambda h: True), 3), (count(lambda h: h[-5:] == (row["host"] or "")[-5:]), 5), (count(lambda h: h == (row["host"] or "")), 5)):
+            n[first[row["text"]]] -= 1
+            share = (n + belief * share) / (n.sum() + belief)
+        odds = np.exp(model.logs[:, language.sequences(row["text"])].sum(axis=1) / 3) * share
+        assert row["language"] == model.languages[odds.argmax()] and row["probability"] == pytest.approx(odds.max() / odds.sum())
+
+
+def test_languages_of_held_out_documents(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null")
+    model = language.learn_text_model(docs.where("doc_id % 2 = 0"))
+    found = language.identify_languages(docs.where("doc_id % 2 = 1 and n_chars > 40"), model, F.col("text"))
+    assert found.agg(F.avg((F.col("language") == F.col("lang")).cast("int"))).first()[0] > 0.95
+
+
+def test_language_stage_keeps_a_column_called_language(spark):
+    docs = spark.createDataFrame([(1, "the cat and the dog", "en", "a", "mine"), (2, None, "en", "a", "mine")], "doc_id long, text string, lang string, source string, language string")
+    assert [tuple(r) for r in corpus_pipeline.drop_unknown_language(spark, docs, "").collect()] == [(1, "the cat and the dog", "en", "a", "mine")]
+
+
 @pytest.mark.parametrize("codes", [("en-US", "de_AT"), (None, None), ("English", "")])
 def test_documents_stay_whatever_form_their_language_has(spark, codes):
     texts = ["the cat and the dog went to the house with", "der hund und die katze gehen in das haus mit"]
