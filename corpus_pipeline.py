@@ -27,8 +27,9 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     model = language.learn_text_model(docs)
     if model.languages == [language.UNKNOWN]:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_languages(docs, model, F.col("text"), F.col("lang"), host=F.col("source"))
-    return found.where(F.col("language") != language.UNKNOWN).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"))  # keeps a column that is called language itself
+    found = language.identify_languages(rows, model, F.col("row.text"), F.col("row.lang"), host=F.col("row.source"))
+    return found.where(F.col("language") != language.UNKNOWN).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
