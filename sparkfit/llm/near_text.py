@@ -24,6 +24,8 @@ ALIKE = 36
 FINE, FINE_ALIKE = 512, 351
 #: Rows of a region that are compared in one task.
 REGION_ROWS = 2000
+#: Counters that shingles share when the rare ones are looked for.
+COUNTERS = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -189,39 +191,124 @@ def _across(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
 
+def _meetings(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of an outsider and a row of another component that may link, by their short signatures."""
+    rest, few = rows[~rows["outside"]], rows[rows["outside"]]
+    brief, size, component, key = _bytes(rest["brief"]), *(rest[c].to_numpy() for c in ("n_shingles", "component", "id"))
+    found = [np.empty((0, 2), np.int64)]
+    for x_brief, x in zip(_bytes(few["brief"]), few.itertuples()):
+        others = key[_may_link(brief, size, x_brief, x.n_shingles) & (component != x.component)]
+        found.append(np.column_stack([np.minimum(others, x.id), np.maximum(others, x.id)]))
+    return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+
+def _several(rows: DataFrame, place: str) -> DataFrame:
+    """The places that hold rows of several components: their size, and their most frequent component's.
+
+    Of places with the same rows, as a passage makes them that some texts share, one is enough.
+    """
+    return (rows.groupBy(place, "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("rows")).groupBy(place)
+            .agg(F.sum("n").alias("n"), F.max_by("component", F.struct("n", "component")).alias("main"),
+                 F.max("n").alias("n_main"), F.count("*").alias("parts"), F.bit_xor("rows").alias("rows"))
+            .where("parts > 1").dropDuplicates(["n", "rows"]).drop("parts", "rows"))
+
+
+def _dealt(rows: DataFrame, place: str, columns: list[str]) -> DataFrame:
+    """Rows in blocks ``(place, i, j)``, where those outside a place's most frequent component meet all its rows.
+
+    Both sides are dealt out, so no task gets a whole place, and pairs inside that component are never formed.
+    """
+    rows = (rows.withColumn("blocks", F.ceil(F.col("n") / REGION_ROWS).cast("int"))
+            .withColumn("few_blocks", F.ceil((F.col("n") - F.col("n_main")) / REGION_ROWS).cast("int")))
+    own = lambda blocks, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.col(blocks)).cast("int")
+    all_of = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    columns = [place, "i", "j", "id", "n_shingles", "component", "outside", *columns]
+    members = rows.withColumn("i", own("blocks", 1)).withColumn("j", all_of("few_blocks")).withColumn("outside", F.lit(False))
+    outsiders = (rows.where("component != main").withColumn("j", own("few_blocks", 2))
+                 .withColumn("i", all_of("blocks")).withColumn("outside", F.lit(True)))
+    return members.select(columns).unionByName(outsiders.select(columns))
+
+
+def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """One ``(id, text)`` for each id of ``rows``."""
+    ids = rows.select("id").distinct()
+    return maybe_listed(texts, F.col("id"), build_bloom(ids, "id")).join(ids, "id").dropDuplicates(["id"])
+
+
 def _rest_of_regions(sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links between different components wherever a region still holds several.
 
-    Most regions hold one component by now and drop out. In the others, rows outside the most
-    frequent component meet all rows; both sides are dealt into blocks, so no task gets a whole
-    region and pairs inside a component are never formed. These rows carry longer signatures and their full
-    sets, so a pair is confirmed where it is found and only links leave a task.
+    Most regions hold one component by now and drop out. Where few rows are outside a region's most frequent
+    component, they meet all its rows. These carry longer signatures and their full sets, so a pair is
+    confirmed where it is found and only links leave a task. Regions with many such rows, as pages with one
+    long footer make them, are left to :func:`_by_rare_shingles`.
     """
     tree = _forest(sets)
-    parts = tree.groupBy("region", "component").agg(F.count("*").alias("n"))
-    mixed = stored(parts.groupBy("region").agg(
-        F.sum("n").alias("n"), F.max_by("component", F.struct("n", "component")).alias("main"),
-        F.max("n").alias("n_main"), F.count("*").alias("parts")).where("parts > 1").drop("parts"), "mixed-regions")
+    mixed = stored(_several(tree, "region"), "mixed-regions")
     tree = stored(maybe_listed(tree.drop("path"), F.col("region"), build_bloom(mixed, "region")).join(mixed, "region"), "mixed-rows")
+    crowded = F.col("n") - F.col("n_main") > REGION_ROWS
 
     @F.pandas_udf("fine binary, shingles binary")
     def signed(text: pd.Series) -> pd.DataFrame:
         sets = text.map(shingle_set)
         return pd.DataFrame({"fine": sets.map(lambda x: _first_bytes(minima(x, FINE))), "shingles": sets.map(np.ndarray.tobytes)})
 
-    ids = tree.select("id").distinct()
-    fine = maybe_listed(texts, F.col("id"), build_bloom(ids, "id")).join(ids, "id").dropDuplicates(["id"]).select("id", signed("text").alias("_signed")).select("id", "_signed.*")
-    tree = (tree.join(fine, "id")
-            .withColumn("blocks", F.ceil(F.col("n") / REGION_ROWS).cast("int"))
-            .withColumn("few_blocks", F.ceil((F.col("n") - F.col("n_main")) / REGION_ROWS).cast("int")))
-    own = lambda blocks, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.col(blocks)).cast("int")
-    all_of = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-    columns = ["region", "i", "j", "id", "n_shingles", "fine", "shingles", "component", "outside"]
-    members = tree.withColumn("i", own("blocks", 1)).withColumn("j", all_of("few_blocks")).withColumn("outside", F.lit(False))
-    outsiders = (tree.where("component != main").withColumn("j", own("few_blocks", 2))
-                 .withColumn("i", all_of("blocks")).withColumn("outside", F.lit(True)))
-    return (members.select(columns).unionByName(outsiders.select(columns)).groupBy("region", "i", "j")
-            .applyInPandas(lambda rows: _across(rows, percent), "src long, dst long").distinct())
+    few = tree.where(~crowded)
+    fine = _texts_of(few, texts).select("id", signed("text").alias("_signed")).select("id", "_signed.*")
+    links = (_dealt(few.join(fine, "id"), "region", ["fine", "shingles"]).groupBy("region", "i", "j")
+             .applyInPandas(lambda rows: _across(rows, percent), "src long, dst long").distinct())
+    many = stored(tree.where(crowded).select("id").distinct(), "crowded-ids")
+    if many.isEmpty():
+        return links
+    return links.unionByName(_by_rare_shingles(sets.join(many, "id"), texts, percent))
+
+
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many of the texts hold a shingle of each of ``COUNTERS`` hashed groups; the size never grows."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                total += np.bincount(shingle_set(text) % np.uint64(COUNTERS), minlength=COUNTERS)
+        at = np.flatnonzero(total)
+        yield pd.DataFrame({"counter": at, "n": total[at]})
+
+    found = texts.select("text").mapInPandas(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(COUNTERS, np.int64)
+    total[found["counter"]] = found["n"]
+    return total
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """A set's rarest shingles, so many that two sets sharing ``percent`` of their union have one in common.
+
+    All sets are ordered alike: by count, then by hash. The part of a set that must meet the other one is
+    then at least ``percent`` of it, and can't lie wholly behind the first ones.
+    """
+    order = np.lexsort((shingles, counts[shingles % np.uint64(len(counts))]))
+    return shingles[order[:len(shingles) - (percent * len(shingles) + 99) // 100 + 1]]
+
+
+def _by_rare_shingles(sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between components, among sets that have one of their rarest shingles in common.
+
+    No link is lost, whatever else the sets share. Shingles that only one component has drop out first, so
+    unrelated texts around a common passage never meet.
+    """
+    texts = stored(_texts_of(sets, texts).select("id", "text"), "crowded-texts")
+    counts = _shingle_counts(texts)
+
+    @F.pandas_udf("array<long>")
+    def rare(text: pd.Series) -> pd.Series:
+        return text.map(lambda x: rarest(shingle_set(x), counts, percent).view(np.int64))
+
+    rows = stored(texts.join(sets.select("id", "component"), "id").select("id", "component", F.explode(rare("text")).alias("shingle")), "rare-shingles")
+    shared = stored(_several(rows, "shingle"), "shared-shingles")
+    rows = (maybe_listed(rows, F.col("shingle"), build_bloom(shared, "shingle")).join(shared, "shingle")
+            .join(sets.select("id", "n_shingles", "brief"), "id"))
+    pairs = (_dealt(rows, "shingle", ["brief"]).groupBy("shingle", "i", "j")
+             .applyInPandas(_meetings, "a long, b long").distinct())
+    return _confirmed(pairs, texts, percent)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -250,7 +337,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
        candidates, as deep as each region needs, and so does each region's centre with all its rows.
        Range partitioning cuts large regions anywhere.
     3. Candidates are confirmed on the full sets of their texts and joined into components.
-    4. Wherever a region still holds several components, every pair between them is looked at.
+    4. Wherever a region still holds several components, every pair between them is looked at, or where
+       they are many, every pair with one of its rarest shingles in common.
 
     Null, empty and blank texts have no shingles, link with nothing and stand alone. Rows with a
     null id are returned with a null component and take no part. Repeated rows get equal results.

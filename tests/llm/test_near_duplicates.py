@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sparkfit.llm import near_text
 from sparkfit.llm.links import build_bloom, connected_components, maybe_listed
 from sparkfit.llm.near_text import near_duplicates
 from sparkfit.llm.near_vectors import near_duplicate_vectors
@@ -36,29 +37,54 @@ def test_bloom_filter_loses_no_key(spark):
     assert maybe_listed(spark.range(10_000, 12_000), F.col("id"), build_bloom(keys, "id")).count() < 50
 
 
-def test_documents_match_brute_force(spark):
-    rng = np.random.default_rng(3)
+def shingles(text):
+    w = (text or "").lower().split()
+    return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+
+
+def expected_groups(rows):
+    sets = {i: shingles(t) for i, t, _ in rows}
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    want = roots(sets, links)
+    return {i: (len(s), want[i], want[i] == i) for i, s in sets.items()}
+
+
+def edited_copies(rng, length, bases, edits, footer=""):
     words = [f"w{i}" for i in range(300)]
-    texts = []
-    for _ in range(12):
-        base = list(rng.choice(words, 120))
-        for edits in (0, 0, 1, 3, 6, 12):
+    for _ in range(bases):
+        base = list(rng.choice(words, length))
+        for n in edits:
             copy = list(base)
-            for at in rng.integers(0, 120, edits):
+            for at in rng.integers(0, length, n):
                 copy[at] = "new"
-            texts.append(" \n".join(copy))
-    texts += [None, "", " \t ", "One two", "one TWO", "one two three", "x " * 30_000]
+            yield " \n".join(copy) + footer
+
+
+def test_documents_match_brute_force(spark):
+    texts = [*edited_copies(np.random.default_rng(3), 120, 12, (0, 0, 1, 3, 6, 12)),
+             None, "", " \t ", "One two", "one TWO", "one two three", "x " * 30_000]
     rows = [(i + 5, t, "other") for i, t in enumerate(texts)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, component string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == expected_groups(rows)
 
-    def shingles(text):
-        w = (text or "").lower().split()
-        return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
-    sets = {i: shingles(t) for i, t, _ in rows}
-    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
-    want = roots(sets, links)
+def test_documents_with_a_common_footer_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_text, "REGION_ROWS", 6)
+    footer = " " + " ".join(f"f{i}" for i in range(80))
+    rows = [(i, t, "") for i, t in enumerate(edited_copies(np.random.default_rng(4), 40, 40, (0, 1, 2, 4), footer))]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, component string")).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == {i: (len(s), want[i], want[i] == i) for i, s in sets.items()}
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == expected_groups(rows)
+
+
+def test_links_are_found_by_rare_shingles_alone(spark, monkeypatch):
+    monkeypatch.setattr(near_text, "REGION_ROWS", 3)
+    rows = [(i, t, "") for i, t in enumerate(edited_copies(np.random.default_rng(6), 60, 15, (0, 1, 1, 3, 5), " a b c d e f g h" * 3))]
+    texts = spark.createDataFrame([(i, t) for i, t, _ in rows], "id long, text string")
+    signed = texts.mapInPandas(near_text._sign, "id long, n_shingles long, mark1 long, mark2 long, minima binary, brief binary")
+    links = near_text._by_rare_shingles(signed.withColumn("component", F.col("id")), texts, 75).collect()
+    found = {tuple(sorted(x)) for x in links}
+    sets = [shingles(t) for _, t, _ in rows]
+    assert found == {(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
 
 
 def test_documents_without_rows_or_ids(spark):
