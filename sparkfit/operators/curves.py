@@ -23,16 +23,16 @@ def signed(label: Column) -> Column:
     return (label * 2 - 1).cast("int")
 
 
-def evaluation_rows(scored: DataFrame, test: DataFrame) -> DataFrame:
+def evaluation_rows(scored: DataFrame, test: DataFrame, also: list[str] | None = None) -> DataFrame:
     """One row per distinct (model, obs_id) with a non-null score and a 0/1 test label.
 
-    Columns: model, obs_id, score, label (0/1), y (-1/+1). Copies of a score row collapse within
+    Columns: model, obs_id, score, label (0/1), y (-1/+1), and those of ``test`` named in ``also``. Copies of a score row collapse within
     each task before they are shuffled, so a row repeated very often never reaches the join.
     """
-    labels = dedupe(test.where(valid_label()).select(CRIME_ID, F.col(LABEL).alias("label")), CRIME_ID)
+    labels = dedupe(test.where(valid_label()).select(CRIME_ID, F.col(LABEL).alias("label"), *(also or [])), CRIME_ID)
     scores = dedupe(scored.where(F.col("score").isNotNull()).select("model", CRIME_ID, "score"), ["model", CRIME_ID])
     rows = scores.join(labels, CRIME_ID, "inner")
-    return rows.select("model", CRIME_ID, "score", "label", signed(F.col("label")).alias("y"))
+    return rows.select("model", CRIME_ID, "score", "label", signed(F.col("label")).alias("y"), *(also or []))
 
 
 def _keys_or_all(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
