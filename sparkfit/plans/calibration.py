@@ -6,10 +6,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkfit.operators.running import BIN, SCORE_BINS, order_bin
+from sparkfit.operators.running import BIN, order_bin
 from sparkfit.plans.evaluation import stored_evaluation_rows
 from sparkfit.session import fresh_dir
 
+#: Bins per factor e of the score; each is a group in Python, so they are coarser than those of running totals.
+POOL_BINS = 64
 _LEVEL = "model string, min_score double, max_score double, rows long, incidents long"
 
 
@@ -37,7 +39,7 @@ def calibration_levels(rows: DataFrame) -> DataFrame:
     scores = (rows.where("score IS NOT NULL AND NOT isnan(score)").groupBy("model", "score")
               .agg(F.count("*").alias("rows"), F.sum("label").cast("long").alias("incidents")))
     levels = scores.select("model", F.col("score").alias("min_score"), F.col("score").alias("max_score"), "rows", "incidents",
-                           order_bin(F.col("score"), SCORE_BINS).alias(BIN))
+                           order_bin(F.col("score"), POOL_BINS).alias(BIN))
     levels = levels.groupBy("model", BIN).applyInPandas(pooled, _LEVEL).groupBy("model").applyInPandas(pooled, _LEVEL)
     return levels.select("model", F.row_number().over(Window.partitionBy("model").orderBy("min_score")).alias("level"),
                          "min_score", "max_score", "rows", "incidents", (F.col("incidents") / F.col("rows")).alias("probability"))
@@ -45,7 +47,7 @@ def calibration_levels(rows: DataFrame) -> DataFrame:
 
 def with_probability(rows: DataFrame, levels: DataFrame) -> DataFrame:
     """The rows whose score lies in one of their model's levels, with its probability."""
-    at = lambda score: order_bin(F.col(score), SCORE_BINS)
+    at = lambda score: order_bin(F.col(score), POOL_BINS)
     spread = levels.select("model", "min_score", "max_score", "probability", F.explode(F.sequence(at("min_score"), at("max_score"))).alias(BIN))
     return (rows.withColumn(BIN, at("score")).join(spread, ["model", BIN])
             .where("score BETWEEN min_score AND max_score").select(*rows.columns, "probability"))
