@@ -1,4 +1,4 @@
-"""Packing token sequences: knapsack patterns over the histogram of lengths."""
+"""Packing token sequences: a linear program over patterns of lengths, priced by a knapsack and then rounded."""
 
 from __future__ import annotations
 
@@ -17,8 +17,8 @@ from sparkfit.llm.links import stored
 
 #: How the byte-level vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Rounds in which patterns are taken in part, and the part; later rounds take all they can.
-SOFT_ROUNDS, SHARE = 60, 0.25
+#: How often the linear program covers every length before its patterns are averaged, and how fast a covered length loses its price.
+COVERS, DISCOUNT = 2, 0.3
 #: Pieces of one length that are numbered in one task.
 NUMBERED = 50_000
 
@@ -33,69 +33,86 @@ class Plan(NamedTuple):
     count: int
 
 
-def _fill(room: int, lengths: np.ndarray, worth: np.ndarray, left: np.ndarray) -> dict[int, int]:
-    """The most valuable multiset of lengths that fits (knapsack by dynamic programming), cut to what is left."""
-    best, taken = np.zeros(room + 1), np.full(room + 1, -1)
-    fits = np.searchsorted(lengths, np.arange(room + 1), side="right")
+def _best_pattern(room: int, prices: np.ndarray) -> dict[int, int]:
+    """How often to take which length so that they fit and are worth most: an unbounded knapsack by dynamic programming.
+
+    ``prices`` are by length; lengths at minus infinity are not on offer.
+    """
+    best, last = np.zeros(room + 1), np.zeros(room + 1, np.int64)
     for size in range(1, room + 1):
-        best[size] = best[size - 1]
-        if n := fits[size]:
-            value = best[size - lengths[:n]] + worth[:n]
-            k = value.argmax()
-            if value[k] > best[size]:
-                best[size], taken[size] = value[k], k
-    chosen: dict[int, int] = {}
+        value = best[:size][::-1] + prices[1:size + 1]
+        k = int(value.argmax())
+        best[size], last[size] = (value[k], k + 1) if value[k] > best[size - 1] else (best[size - 1], 0)
+    pattern: dict[int, int] = {}
     while room:
-        if (k := taken[room]) < 0:
-            room -= 1
-        else:
-            chosen[k] = chosen.get(k, 0) + 1
-            room -= lengths[k]
-    return {k: min(n, int(left[k])) for k, n in chosen.items()}
-
-
-def plan_sequences(histogram: dict[int, int], capacity: int = 1024) -> Plan:
-    """The shorter of two plans: one that prices lengths nearly in proportion, one that favours long pieces."""
-    return min((_plan(histogram, capacity, favour) for favour in (1e-3, 0.3)), key=lambda plan: plan.count)
+        if length := int(last[room]):
+            pattern[length] = pattern.get(length, 0) + 1
+        room -= length or 1
+    return pattern
 
 
-def _plan(histogram: dict[int, int], capacity: int, favour: float) -> Plan:
-    """Covers ``histogram`` (pieces by length, none longer than ``capacity``) with few sequences.
+def fractional_patterns(pieces: np.ndarray, capacity: int) -> dict[tuple[tuple[int, int], ...], float]:
+    """Patterns, and how often to use each, that together cover ``pieces`` (their number by length) with few sequences.
 
-    Each turn takes the longest open length and fills the room beside it by a knapsack. Prices are nearly
-    in proportion to length and a little higher for lengths with many pieces still open. The first turns
-    use their pattern for a part of the pieces it has, later ones as often as it fits.
-    Work depends on the number of distinct lengths, not on that of pieces.
+    This is the linear program of cutting stock, solved by multiplicative weights: each turn uses the pattern that is
+    worth most, until it has covered one of its lengths, and lowers the price of a length by the share of its pieces that
+    is covered. Lengths covered often enough drop out, so there are at most ``COVERS`` turns for each length.
+    """
+    lengths, covered, uses = np.arange(capacity + 1), np.zeros(capacity + 1), {}
+    while (open_ := (pieces > 0) & (covered < COVERS - 1e-9)).any():
+        pattern = _best_pattern(capacity, np.where(open_, lengths * np.exp(-DISCOUNT * covered), -np.inf))
+        times = min(pieces[k] / n for k, n in pattern.items())
+        for k, n in pattern.items():
+            covered[k] += n * times / pieces[k]
+        key = tuple(sorted(pattern.items(), reverse=True))
+        uses[key] = uses.get(key, 0.0) + times / COVERS
+    return uses
+
+
+def _whole_patterns(pieces: np.ndarray, capacity: int) -> Iterator[tuple[dict[int, int], int]]:
+    """Patterns with whole numbers of uses that hold every piece once.
+
+    The fractional solution is rounded down, but for patterns less full than its average. What stays open is
+    packed longest first, with the room beside it filled by the same knapsack.
     """
-    lengths = np.array(sorted(histogram), np.int64)
-    total = np.array([histogram[x] for x in lengths], np.int64)
-    left, used, rows, count, turn = total.copy(), np.zeros_like(total), [], 0, 0
+    uses, left, lengths = fractional_patterns(pieces, capacity), pieces.copy(), np.arange(capacity + 1)
+    filled = {pattern: sum(k * n for k, n in pattern) for pattern in uses}
+    average = sum(filled[p] * x for p, x in uses.items()) / max(sum(uses.values()), 1e-9)
+    for pattern in sorted((p for p in uses if filled[p] >= average - 1e-6), key=lambda p: (-filled[p], -uses[p], p)):
+        if times := min(int(uses[pattern] + 1e-9), *(int(left[k]) // n for k, n in pattern)):
+            for k, n in pattern:
+                left[k] -= n * times
+            yield dict(pattern), times
     while left.any():
         longest = int(np.flatnonzero(left)[-1])
-        open_ = np.flatnonzero(left)
-        worth = lengths[open_] * (1 + 1e-3 * left[open_] / total[open_] + favour * lengths[open_] / capacity)
-        chosen = {longest: 1}
-        room = capacity - int(lengths[longest])
-        left[longest] -= 1
-        while room and (fit := _fill(room, lengths[open_], worth, left[open_])) and any(fit.values()):
+        chosen, spare, room = {longest: 1}, left.copy(), capacity - longest
+        spare[longest] -= 1
+        while room and (fit := _best_pattern(room, np.where(spare > 0, lengths * (1 + 0.3 * lengths / capacity), -np.inf))):
             for k, n in fit.items():
-                if n:
-                    chosen[int(open_[k])] = chosen.get(int(open_[k]), 0) + n
-                    left[open_[k]] -= n
-                    room -= n * int(lengths[open_[k]])
-            open_now = left[open_] > 0
-            open_, worth = open_[open_now], worth[open_now]
-        for k, n in chosen.items():
-            left[k] += n
+                n = min(n, int(spare[k]))
+                chosen[k], spare[k], room = chosen.get(k, 0) + n, spare[k] - n, room - n * k
         times = min(int(left[k]) // n for k, n in chosen.items())
-        times = max(1, int(times * SHARE)) if turn < SOFT_ROUNDS else times
-        offset = 0
-        for k, n in sorted(chosen.items(), reverse=True):
-            rows.append((int(lengths[k]), int(used[k]), n, count, offset))
-            offset += n * int(lengths[k])
-            used[k] += n * times
+        for k, n in chosen.items():
             left[k] -= n * times
-        count, turn = count + times, turn + 1
+        yield chosen, times
+
+
+def plan_sequences(histogram: dict[int, int], capacity: int = 1024) -> Plan:
+    """Places all pieces of a ``histogram`` (their number by length, none longer than ``capacity``) in few sequences.
+
+    Work depends on the number of distinct lengths, not on that of pieces.
+    """
+    pieces = np.zeros(capacity + 1, np.int64)
+    for length, n in histogram.items():
+        pieces[length] = n
+    used, rows, count = np.zeros_like(pieces), [], 0
+    for pattern, times in _whole_patterns(pieces, capacity):
+        offset = 0
+        for length, n in sorted(pattern.items(), reverse=True):
+            rows.append((length, int(used[length]), n, count, offset))
+            offset += n * length
+            used[length] += n * times
+        count += times
     columns = np.array(sorted(rows), np.int64).reshape(-1, 5).T
     return Plan(*columns, count)
 

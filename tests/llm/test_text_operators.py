@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -260,3 +261,21 @@ def test_account_numbers_end_where_their_country_says_and_secrets_have_any_lengt
 @pytest.mark.parametrize("text", ODD_TEXTS[:9])
 def test_folding_never_fails(text):
     assert toxicity.fold(text).startswith(" ")
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_packing_plans_are_close_to_the_best_of_all(seed):
+    rng, capacity = random.Random(seed), 24
+    sizes = sorted((rng.randint(1, capacity) for _ in range(11)), reverse=True)
+
+    def fewest(rest, rooms):
+        if not rest:
+            return len(rooms)
+        into = [fewest(rest[1:], (*rooms[:i], room - rest[0], *rooms[i + 1:])) for i, room in enumerate(rooms) if room >= rest[0] and room not in rooms[:i]]
+        return min([*into, fewest(rest[1:], (*rooms, capacity - rest[0]))])
+
+    plan = packing.plan_sequences(Counter(sizes), capacity)
+    best = fewest(tuple(sizes), ())
+    assert best <= plan.count <= best + 1
+    many = packing.plan_sequences({size: n * 1_000 for size, n in Counter(sizes).items()}, capacity)
+    assert many.count <= 1_000 * best * 1.1
