@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfit.operators.curves import exact_areas
+from sparkfit.operators.linear_fits import LogisticFit, fit_logistic_models
 from sparkfit.operators.running import stable_checkpoint
 from sparkfit.operators.sampling import with_next_row
 from sparkfit.plans.classifiers import CLASSIFIERS, class1_score, fit_pipeline, prepared
@@ -51,19 +51,19 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_importance(models, prepared(read_table(spark, data_dir, "crime_test")))
 
 
-def backtest(rows: DataFrame, parallelism: int = 4) -> DataFrame:
+def backtest(rows: DataFrame) -> DataFrame:
     """Scores each calendar month of ``rows`` with a logistic regression trained on what was known before it began.
 
     A row is known in a month if it happened and was recorded before, so late records never help an earlier
-    forecast. Rows are written once, one folder per month, and each fit reads only the folders before its month.
+    forecast. Rows are written once, and the regressions of all months are fitted together over them.
     Months whose training or own rows lack a class have counts, but no areas.
     """
     spark, path = rows.sparkSession, fresh_dir(rows.sparkSession, "backtest")
     month = lambda time: F.trunc(time.cast("date"), "month")
-    known = month(F.greatest("window_start", "recorded_at"))
+    known = month(F.greatest("window_start", "recorded_at"))  # never before the month it happened in
     rows = (prepared(rows, carry=["window_start", "recorded_at"]).withColumn("month_start", month(F.col("window_start")))
             .withColumn("known", known).drop("window_start", "recorded_at"))
-    rows.write.partitionBy("month_start").parquet(path)
+    rows.write.parquet(path)
     rows = spark.read.schema(rows.schema).parquet(path)
     # One row for each two months, so this stays small whatever the number of rows.
     counts = rows.groupBy("month_start", "known").agg(F.count("*").alias("rows"), F.sum(LABEL).alias("positives")).toPandas()
@@ -74,21 +74,18 @@ def backtest(rows: DataFrame, parallelism: int = 4) -> DataFrame:
     months = {start: sides(start) for start in sorted(set(counts["month_start"]))}
     complete = [start for start, both in months.items() if all(0 < positives < n for n, positives in both)]
 
-    def forecast(start: datetime.date) -> DataFrame:
-        before = rows.where((F.col("month_start") < F.lit(start)) & (F.col("known") < F.lit(start)))
-        model = fit_pipeline(before, "logistic_regression")
-        return model.transform(rows.where(F.col("month_start") == F.lit(start))).select(
-            "month_start", class1_score("logistic_regression").alias("score"), F.col(LABEL).alias("label"))
-
     table = spark.createDataFrame([(start, train[0], own[0]) for start, (train, own) in months.items()],
                                   "month_start date, train_rows long, test_rows long")
     if not complete:
         return table.withColumns({"roc_area": F.lit(None).cast("double"), "pr_area": F.lit(None).cast("double")})
-    with ThreadPoolExecutor(parallelism) as pool:
-        parts = list(pool.map(forecast, complete))
-    scored = parts[0]
-    for part in parts[1:]:
-        scored = scored.unionByName(part)
+    number = lambda day: day.year * 12 + day.month
+    known_months = frozenset(map(number, counts["known"]))
+    fits = [LogisticFit(frozenset(m for m in known_months if m < number(start)), 0.1, 0.1) for start in complete]
+    models = fit_logistic_models(rows.withColumn("known", F.year("known") * 12 + F.month("known")), "known", CRIME_FEATURES, fits)
+    weights = spark.createDataFrame([(start, model.coefficients.tolist(), model.intercept) for start, model in zip(complete, models)],
+                                    "month_start date, weights array<double>, intercept double")
+    score = sum((F.col(name) * F.col("weights")[j] for j, name in enumerate(CRIME_FEATURES)), F.col("intercept"))
+    scored = rows.join(F.broadcast(weights), "month_start").select("month_start", score.alias("score"), F.col(LABEL).alias("label"))
     areas = exact_areas(scored, ["month_start"]).select("month_start", F.col("areaUnderROC").alias("roc_area"), F.col("areaUnderPR").alias("pr_area"))
     return table.join(areas, "month_start", "left")
 

@@ -124,3 +124,11 @@ def test_expected_incidents_add_up(spark):
     assert (got["rows"] == by_station["size"]).all() and (got["incidents"] == by_station["sum"]).all()
     assert (got["expected_incidents"] > 0).all() and np.allclose(got["ratio"] * got["expected_incidents"], got["incidents"])
     assert 0.5 < got["incidents"].sum() / got["expected_incidents"].sum() < 2
+
+
+def test_backtest_fits_all_months_together(spark, monkeypatch):
+    fitted = []
+    fit = D.fit_logistic_models
+    monkeypatch.setattr(D, "fit_logistic_models", lambda *given: fitted.append(len(given[3])) or fit(*given))
+    months = D.backtest(read_table(spark, f"{data_root()}/sf0.001", "crime_train")).where("roc_area is not null").count()
+    assert months > 10 and fitted == [months]
