@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfit.llm.links import stored
+from sparkfit.operators.running import rows_at
 
-#: Each document of the rarer class meets others in this many rounds.
-ROUNDS = 8
+#: Documents of the commoner class are compared in blocks of about this many, each with at least about so many of the rarer class.
+BLOCK, OPPONENTS = 200, 16
+RIDGE, MAX_PASSES = 1e-4, 50
 #: A document at the learned threshold gets this score.
 THRESHOLD_SCORE = 0.3
 _CLASSES = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", *string.punctuation]
@@ -41,38 +42,74 @@ def features(text: str | None) -> np.ndarray:
     return np.concatenate([np.log1p(200 * shares), np.log1p([*wordy, len(raw)])])
 
 
-def learn_ranking(docs: DataFrame) -> Ranking:
-    """Learns a ranking from ``docs(doc_id, text, label)``, a bounded sample with label 1 for good documents.
-
-    Good documents are preferred to bad ones (the Bradley-Terry model): pairs of both are drawn by hashes, and
-    logistic loss on the differences of their features gives the weights. The threshold is the quantile of the
-    sample's ranking values at its share of bad documents. Without both kinds all documents rank alike, above the
-    threshold if none is bad.
+def _pair_sums(blocks: Iterator[pd.DataFrame], weights: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Sums over all pairs of a good and a bad document in the same block: pairs, loss, slope, curvature."""
+    width = len(weights)
+    sums = np.zeros(2 + width + width * width)
+    for batch in blocks:
+        for good, bad in zip(batch["good"], batch["bad"]):
+            good, bad = np.stack(good), np.stack(bad)
+            lead = (good @ weights)[:, None] - bad @ weights
+            wrong = 1 / (1 + np.exp(np.clip(lead, -500, 500)))
+            curve = wrong * (1 - wrong)
+            crossed = good.T @ curve @ bad
+            slope = bad.T @ wrong.sum(axis=0) - good.T @ wrong.sum(axis=1)
+            bend = (good.T * curve.sum(axis=1)) @ good + (bad.T * curve.sum(axis=0)) @ bad - crossed - crossed.T
+            sums += np.concatenate([[lead.size, np.logaddexp(0, -lead).sum()], slope, bend.ravel()])
+    yield pd.DataFrame({"at": np.arange(len(sums)), "value": sums})
+
+
+def _preferences(blocks: DataFrame, width: int) -> np.ndarray:
+    """Weights with the least mean logistic loss over all pairs of ``blocks(good, bad)``, by Newton steps."""
+    best, weights, step, height = np.zeros(width), np.zeros(width), np.zeros(width), math.inf
+    for _ in range(MAX_PASSES):
+        parts = blocks.mapInPandas(lambda batches, w=weights: _pair_sums(batches, w), "at int, value double")
+        sums = np.array([r[1] for r in sorted(parts.groupBy("at").agg(F.sum("value")).collect())])
+        sums = sums[1:] / max(1.0, sums[0])
+        now = sums[0] + RIDGE / 2 * weights @ weights
+        if now <= height + 1e-12:
+            best, height = weights, now
+            step = -np.linalg.solve(sums[1 + width:].reshape(width, width) + RIDGE * np.eye(width), sums[1:1 + width] + RIDGE * best)
+        else:
+            step = step / 2
+        weights = best + step
+        if np.abs(step).max() < 1e-4:
+            break
+    return weights
+
+
+def learn_ranking(docs: DataFrame, labels: DataFrame | None = None) -> Ranking:
+    """Learns a ranking from all rows of ``docs(doc_id, text, label)`` with label 1 for good documents, 0 for bad ones.
+
+    The labels may come as a table of their own, ``labels(doc_id, label)``: then texts are described where they lie, and
+    only the descriptions are moved. Good documents are preferred to bad ones (the Bradley-Terry model): hashes deal
+    documents of both kinds into blocks, and logistic loss on the differences of their features, over all pairs within a
+    block, gives the weights. The threshold lets as many documents fall below it as are bad. Without both kinds all
+    documents rank alike, above the threshold if none is bad.
     """
     @F.pandas_udf("array<double>")
     def described(texts: pd.Series) -> pd.Series:
         return texts.map(features)
 
-    sample = stored(docs.select("doc_id", "label", described("text").alias("x")), "quality-sample")
-    counts = sample.agg(F.count("*").alias("all"), F.coalesce(F.sum("label"), F.lit(0)).alias("good")).first()
+    known = docs.select("doc_id", *(["label"] if labels is None else []), described("text").alias("x"))
+    known = stored(known if labels is None else known.join(labels, "doc_id"), "quality-features")
+    counts = known.agg(F.count("*").alias("all"), F.coalesce(F.sum("label"), F.lit(0)).alias("good")).first()
     good, bad = counts["good"], counts["all"] - counts["good"]
     width = len(features(""))
     if not good or not bad:
         return Ranking([0.0] * width, 1.0 if bad else -1.0)
 
-    # In each round a document lands in one of as many places as the rarer class has documents.
-    place = F.transform(F.sequence(F.lit(1), F.lit(ROUNDS)), lambda i: F.struct(i.alias("round"), F.pmod(F.xxhash64("doc_id", i), F.lit(min(good, bad))).alias("place")))
-    placed = sample.select("label", "doc_id", "x", F.inline(place))
-    better, worse = (placed.where(F.col("label") == label).select("round", "place", F.col("x").alias(name), F.col("doc_id").alias(f"{name}_id"))
-                     for label, name in ((1, "better"), (0, "worse")))
-    # Half of the pairs are turned round, so that both outcomes occur.
-    turned = F.pmod(F.xxhash64("better_id", "worse_id"), F.lit(2))
-    pairs = stored(better.join(worse, ["round", "place"]).select(
-        array_to_vector(F.zip_with("better", "worse", lambda a, b: (a - b) * (1 - 2 * turned))).alias("features"), (1 - turned).cast("double").alias("label")), "quality-pairs")
-    model = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=50).fit(pairs)
-    weights = [float(w) for w in model.coefficients]
+    # The rarer class is repeated if there are too few of it for all blocks.
+    blocks = -(-max(good, bad) // BLOCK)
+    copies = F.when(F.col("label") == int(good <= bad), -(-OPPONENTS * blocks // min(good, bad))).otherwise(1)
+    dealt = known.select("label", "x", F.explode(F.sequence(F.lit(1), copies)).alias("copy"), "doc_id")
+    one_kind = lambda label: F.collect_list(F.when(F.col("label") == label, F.col("x")))
+    together = stored(dealt.groupBy(F.pmod(F.xxhash64("doc_id", "copy"), F.lit(blocks)).alias("block"))
+                      .agg(one_kind(1).alias("good"), one_kind(0).alias("bad")).where("size(good) > 0 and size(bad) > 0"), "quality-blocks")
+    weights = [float(w) for w in _preferences(together.select("good", "bad"), width)]
     value = F.aggregate(F.zip_with("x", F.array(*map(F.lit, weights)), lambda x, w: x * w), F.lit(0.0), lambda total, v: total + v)
-    return Ranking(weights, sample.agg(F.percentile(value, F.lit(bad / (good + bad)))).first()[0])
+    at = docs.sparkSession.createDataFrame([(bad,)], "position long")
+    return Ranking(weights, rows_at(known.select(value.alias("value")), "value", at).first()["value"])
 
 
 def quality(text: Column, ranking: Ranking) -> Column:

@@ -17,8 +17,8 @@ URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.
              ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 #: Toxicity scores from here on count as toxic, quality scores from here on as good.
 TOXIC, GOOD = 0.3, 0.3
-#: Lexicon and ranking are learned from about this many labelled documents, or from all if there are fewer.
-LABELLED_FOR_TOXICITY, LABELLED_FOR_QUALITY = 60_000, 20_000
+#: The lexicon is learned from about this many labelled documents, or from all if there are fewer.
+LABELLED_FOR_TOXICITY = 60_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -112,8 +112,8 @@ def spelling_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of all documents, and which of them the ranking was not learned from."""
     docs = read_table(spark, data_dir, "documents")
-    labels = read_table(spark, data_dir, "labels").where(~held_out("doc_id", 5, 0))
-    ranking = quality.learn_ranking(labelled_sample(docs, labels, "quality", LABELLED_FOR_QUALITY))
+    labels = read_table(spark, data_dir, "labels").where(~held_out("doc_id", 5, 0) & F.col("quality").isin(0, 1))
+    ranking = quality.learn_ranking(docs, labels.groupBy("doc_id").agg(F.max("quality").cast("int").alias("label")))
     return (docs.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), quality.quality(F.col("text"), ranking).alias("score"))
             .withColumn("predicted", (F.col("score") >= GOOD).cast("int")))
 

@@ -28,3 +28,17 @@ def test_one_kind_of_label_judges_all_texts_alike(spark):
     for sample, passes in ((docs, True), (docs.withColumn("label", F.lit(0)), False), (docs.limit(0), True)):
         scores = docs.select(quality.quality(F.col("text"), quality.learn_ranking(sample))).collect()
         assert len({r[0] for r in scores}) == 1 and (scores[0][0] >= quality.THRESHOLD_SCORE) == passes
+
+
+def test_every_labelled_text_counts(spark, monkeypatch):
+    rng = random.Random(8)
+    docs = spark.createDataFrame([(i, written(rng, i % 10 > 0)) for i in range(2_000)], "doc_id long, text string")
+    labels = docs.where("doc_id < 1900").selectExpr("doc_id", "cast(doc_id % 10 > 0 as int) as label")
+    kept = {}
+    monkeypatch.setattr(quality, "stored", lambda df, name: kept.setdefault(name, df.cache()))
+    ranking = quality.learn_ranking(docs, labels)
+    assert kept["quality-features"].count() == 1_900
+    compared = kept["quality-blocks"].selectExpr("sum(size(good)) as good", "sum(size(bad)) as bad").first()
+    assert compared["good"] == 1_710 and compared["bad"] >= 190
+    below = docs.join(labels, "doc_id").where(quality.quality(F.col("text"), ranking) < quality.THRESHOLD_SCORE - 1e-9).count()
+    assert below == 190
