@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfit.operators.curves import exact_areas
-from sparkfit.operators.linear_fits import LogisticFit, fit_logistic_models
+from sparkfit.operators.linear_fits import LinearModel, LogisticFit, fit_logistic_models, linear_roc_areas
 from sparkfit.operators.running import stable_checkpoint
 from sparkfit.operators.sampling import with_next_row
 from sparkfit.plans.classifiers import CLASSIFIERS, class1_score, fit_pipeline, prepared
+from sparkfit.plans.tuning import FIT_TASK_ROWS
 from sparkfit.schema import CRIME_FEATURES, CRIME_ID, LABEL
 from sparkfit.session import fresh_dir
 from sparkfit.sources.tables import read_table
@@ -26,27 +29,32 @@ def feature_importance(models: dict[str, PipelineModel], test: DataFrame) -> Dat
     run. All features are shuffled in one pass, and every model scores the rows once per feature.
     """
     def variant(shuffled: str | None) -> F.Column:
-        return F.struct(F.lit(shuffled).alias("feature"), *(F.col(f"next.{c}" if c == shuffled else c).alias(c) for c in CRIME_FEATURES))
+        return F.struct(*(F.col(f"next.{c}" if c == shuffled else c).alias(c) for c in CRIME_FEATURES))
 
     shuffled = stable_checkpoint(with_next_row(test, CRIME_ID, CRIME_FEATURES))
-    variants = shuffled.select(LABEL, F.inline(F.array(variant(None), *map(variant, CRIME_FEATURES))))
-    scored = None
-    for name, model in models.items():
-        part = model.transform(variants).select(F.lit(name).alias("model"), F.coalesce("feature", F.lit("")).alias("feature"),
-                                                class1_score(name).alias("score"), F.col(LABEL).alias("label"))
-        scored = part if scored is None else scored.unionByName(part)
-    areas = exact_areas(scored, ["model", "feature"])
-    lost = areas.groupBy("model").agg(
-        F.max(F.when(F.col("feature") == "", F.col("areaUnderROC"))).alias("roc_area"),
-        F.collect_list(F.when(F.col("feature") != "", F.struct("feature", F.col("areaUnderROC").alias("shuffled_area")))).alias("each"))
-    return lost.select("model", "roc_area", F.inline("each")).select(
-        "model", "feature", "roc_area", "shuffled_area", (F.col("roc_area") - F.col("shuffled_area")).alias("importance"))
+    ranked = [(name, feature) for name in models for feature in (None, *CRIME_FEATURES)]
+
+    def scored(rows: DataFrame) -> DataFrame:
+        """(ranking, score, label) of every row, model and shuffled feature; ``ranking`` is a place in ``ranked``."""
+        variants = rows.select("label", F.posexplode(F.array(variant(None), *map(variant, CRIME_FEATURES)))).select("label", "pos", "col.*")
+        parts = [model.transform(variants).select((F.col("pos") + ranked.index((name, None))).alias("ranking"), class1_score(name).alias("score"), "label")
+                 for name, model in models.items()]
+        return reduce(DataFrame.unionByName, parts)
+
+    count, own_score = shuffled.count(), LinearModel(np.ones(1), 0.0)
+    some = scored(shuffled.sample(min(1.0, 20_000 / max(1, count)), seed=1))
+    areas = dict(zip(ranked, linear_roc_areas(scored(shuffled), "ranking", ["score"], [(i, own_score) for i in range(len(ranked))], some=some)))
+    return test.sparkSession.createDataFrame(
+        [(name, feature, areas[name, None], area, areas[name, None] - area) for (name, feature), area in areas.items() if feature and count],
+        "model string, feature string, roc_area double, shuffled_area double, importance double")
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each classifier relies on each feature: hold-out ROC area with and without that feature's order."""
     train = prepared(read_table(spark, data_dir, "crime_train")).cache()
-    models = {name: fit_pipeline(train, name) for name in CLASSIFIERS}
+    # A linear SVM takes hundreds of passes, each with one task per partition.
+    partitions = max(2 * spark.sparkContext.defaultParallelism, -(-train.count() // FIT_TASK_ROWS))
+    models = {name: fit_pipeline(train.coalesce(partitions), name) for name in CLASSIFIERS}
     train.unpersist()
     return feature_importance(models, prepared(read_table(spark, data_dir, "crime_test")))
 

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sparkfit.operators import linear_fits
 from sparkfit.operators.curves import area_differences
 from sparkfit.operators.sampling import with_next_row
 from sparkfit.plans import classifiers as C
@@ -84,6 +85,17 @@ def test_importance_equals_scoring_shuffled_rows(spark):
             assert got[column]["logistic_regression", feature] == pytest.approx(want, abs=1e-4)
 
 
+def test_importance_ranks_all_scores_in_pieces_of_bounded_size(spark, monkeypatch):
+    data_dir, pieces = f"{data_root()}/sf0.001", []
+    train, test = (C.prepared(read_table(spark, data_dir, name)) for name in ("crime_train", "crime_test"))
+    models = {"logistic_regression": C.fit_pipeline(train, "logistic_regression", regParam=0.001)}
+    whole, empty = D.feature_importance(models, test), D.feature_importance(models, test.where("false"))
+    monkeypatch.setattr(linear_fits, "PIECE_ROWS", 50)
+    monkeypatch.setattr(np, "quantile", lambda *given, own=np.quantile: pieces.append(1) or own(*given))
+    assert_same(D.feature_importance(models, test), whole.toPandas(), ["model", "feature"], rel=1e-12)
+    assert len(pieces) == 11 and whole.count() == 10 and empty.count() == 0
+
+
 def test_backtest_learns_only_from_what_was_known(spark):
     data_dir = f"{data_root()}/sf0.001"
     rows = read_table(spark, data_dir, "crime_train")
